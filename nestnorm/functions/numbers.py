@@ -18,4 +18,4 @@ def is_whole_number(col: Column | str, signed: bool = True) -> Column:
 def whole_number(col: Column | str, signed: bool = True) -> Column:
     """``bigint`` value of whole-number text; null for anything else or on overflow."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(is_whole_number(c, signed), F.try_cast(c, "bigint"))
+    return F.when(is_whole_number(c, signed), c.try_cast("bigint"))

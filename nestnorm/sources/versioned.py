@@ -31,7 +31,7 @@ class VersionedTables:
         return f"{self.database}.{name}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(self.qualified(name))
 
     def published_path(self, name: str) -> str | None:
         if name in self._published:
