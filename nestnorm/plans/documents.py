@@ -177,3 +177,28 @@ SELECT CAST(rn - 100 AS INTEGER) AS slice_rank, request_id, page, position, pate
          row_number() OVER (ORDER BY request_id, page, position, patent_number NULLS FIRST) AS rn
   FROM patent_docs) WHERE rn BETWEEN 101 AND 150
 """
+
+
+def batch_scan(spark: SparkSession, raw_root: str, run_date: str = "2019-07-31", window_end: str = "2019-07-01") -> DataFrame:
+    """Documents of one run and window from raw data partitioned by ``run_date`` and
+    ``window_end`` folders; the filter prunes partitions, so only that folder is read."""
+    raw = spark.read.parquet(raw_root)
+    one = raw.where((F.col("run_date") == run_date) & (F.col("window_end") == window_end))
+    return one.select("request_id", "page", "position", "patent_number", "patent_date")
+
+
+def write_raw_partitioned(documents: DataFrame, raw_root: str) -> None:
+    """Keep received documents as raw Parquet under ``run_date=/window_end=`` folders,
+    replacing only the folders of the batches being written."""
+    (
+        documents.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date", "window_end")
+        .parquet(raw_root)
+    )
+
+
+BATCH_SCAN_SQL = """
+SELECT request_id, page, position, patent_number, patent_date FROM patent_docs
+WHERE run_date = '2019-07-31' AND window_end = '2019-07-01'
+"""
