@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestnorm.operators.normalize import child_records, dimension_table, fact_table, unnest_children
@@ -13,11 +13,14 @@ from nestnorm.patents import (
     CPC_FIELDS,
     INVENTOR,
     INVENTOR_FIELDS,
+    FACT_COLUMNS,
     PATENT,
     PATENT_FIELDS,
     RUN_COLUMNS,
 )
 from nestnorm.plans.oracle_sql import children_sql
+from nestnorm.session import new_run_dir
+from nestnorm.sources import fs
 from nestnorm.plans.common import DOC_ORDER, docs, newest_first_order
 from nestnorm.spec import ChildSpec
 
@@ -32,24 +35,64 @@ def dimension_rows(documents: DataFrame, child: ChildSpec) -> DataFrame:
     return dimension_table(documents, child, order_by=newest_first_order(), keep_order_columns=DOC_ORDER)
 
 
-def patent_fact(spark: SparkSession, tables: str) -> DataFrame:
-    """Patent fact rows for every received document row (repeats stay)."""
-    return patent_facts(docs(spark, tables))
+def append_rows(rows: DataFrame, table: str, label: Column, columns: list[str] | None = None) -> None:
+    """Append ``columns`` of ``rows`` to a stored table folder, after its existing rows.
+
+    ``row_pos`` continues from the table's highest position (monotonically increasing ids
+    keep new rows unique without gathering them into one task) and ``load_label`` is
+    ``label`` evaluated per row. The folder is only added to, never rewritten.
+    """
+    spark = rows.sparkSession
+    base = 0
+    if fs.exists(spark, table):
+        top = spark.read.parquet(table).agg(F.max("row_pos")).first()[0]
+        base = (top if top is not None else -1) + 1
+    out = rows.select(
+        (F.lit(base) + F.monotonically_increasing_id()).alias("row_pos"), label.alias("load_label"), *(columns or rows.columns)
+    )
+    out.write.mode("append").parquet(table)
+
+
+def _latest_window(documents: DataFrame) -> Column:
+    return F.lit(documents.agg(F.max("window_end")).first()[0])
+
+
+def patent_fact(spark: SparkSession, tables: str, stored_table: str | None = None) -> DataFrame:
+    """Patent fact rows for every received document row (repeats stay).
+
+    The rows are also appended to the stored fact table ``stored_table`` (a new table in
+    the run folder by default), labelled with each document's window.
+    """
+    facts = patent_facts(docs(spark, tables))
+    target = stored_table or f"{new_run_dir(spark, 'patent_fact')}/patent"
+    append_rows(facts, target, F.col("window_end"), FACT_COLUMNS)
+    return facts
+
+
+def _dimension_job(spark: SparkSession, tables: str, child: ChildSpec, stored_table: str | None) -> DataFrame:
+    documents = docs(spark, tables)
+    rows = dimension_rows(documents, child)
+    target = stored_table or f"{new_run_dir(spark, child.table + '_dim')}/{child.table}"
+    append_rows(rows, target, _latest_window(documents))
+    return rows
 
 
-def inventor_dim(spark: SparkSession, tables: str) -> DataFrame:
-    """The inventor dimension: one record per inventor id, prefix removed."""
-    return dimension_rows(docs(spark, tables), INVENTOR)
+def inventor_dim(spark: SparkSession, tables: str, stored_table: str | None = None) -> DataFrame:
+    """The inventor dimension: one record per inventor id, prefix removed; also appended
+    to the stored inventor table."""
+    return _dimension_job(spark, tables, INVENTOR, stored_table)
 
 
-def assignee_dim(spark: SparkSession, tables: str) -> DataFrame:
-    """The assignee dimension: one record per assignee id, prefix removed."""
-    return dimension_rows(docs(spark, tables), ASSIGNEE)
+def assignee_dim(spark: SparkSession, tables: str, stored_table: str | None = None) -> DataFrame:
+    """The assignee dimension: one record per assignee id, prefix removed; also appended
+    to the stored assignee table."""
+    return _dimension_job(spark, tables, ASSIGNEE, stored_table)
 
 
-def cpc_dim(spark: SparkSession, tables: str) -> DataFrame:
-    """The classification dimension: one record per (group, section) pair."""
-    return dimension_rows(docs(spark, tables), CPC)
+def cpc_dim(spark: SparkSession, tables: str, stored_table: str | None = None) -> DataFrame:
+    """The classification dimension: one record per (group, section) pair; also appended
+    to the stored classification table."""
+    return _dimension_job(spark, tables, CPC, stored_table)
 
 
 def _numbered(spark: SparkSession, tables: str) -> DataFrame:
