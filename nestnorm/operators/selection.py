@@ -42,7 +42,10 @@ def in_quarter(date_col: Column | str, day: str) -> tuple[Column, str, str]:
 
 def child_contains(array: str, field: str, term: str, case_sensitive: bool = False) -> Column:
     """True when some element of ``array`` has ``field`` containing ``term`` literally."""
-    return F.coalesce(F.exists(F.col(array), lambda e: contains_ci(e.getField(field), term, case_sensitive)), F.lit(False))
+    if SEPARATOR in term:
+        return F.coalesce(F.exists(F.col(array), lambda e: contains_ci(e.getField(field), term, case_sensitive)), F.lit(False))
+    text = F.array_join(F.col(array).getField(field), SEPARATOR)
+    return contains_ci(text, term, case_sensitive)
 
 
 def count_matching(array: str, field: str, term: str, case_sensitive: bool = False) -> Column:
@@ -66,8 +69,21 @@ def watchlist_terms(watchlist: DataFrame, id_col: str = "term_id", term_col: str
     return [(r["id"], r["t"]) for r in rows]
 
 
-def _terms_literal(terms: Sequence[tuple[int, str]]) -> Column:
-    return F.array(*[F.struct(F.lit(i).cast("bigint").alias("id"), F.lower(F.lit(t)).alias("t")) for i, t in terms])
+# Joins the values of one child field into a single text per document. The separator
+# cannot occur in a usable term (checked), so a term contained in the joined text is
+# contained in one of the values, and the test needs no per-element lambda.
+SEPARATOR = "\u0001"
+
+
+def joined_lower(array: str, field: str) -> Column:
+    """Lower-cased values of ``field`` across ``array``, joined by ``SEPARATOR`` (nulls skipped)."""
+    return F.lower(F.array_join(F.col(array).getField(field), SEPARATOR))
+
+
+def _check_terms(terms: Sequence[tuple[int, str]]) -> None:
+    bad = [t for _, t in terms if SEPARATOR in t]
+    if bad:
+        raise ValueError(f"terms may not contain the separator character: {bad!r}")
 
 
 def matched_term_ids(array: str, field: str, terms: Sequence[tuple[int, str]]) -> Column:
@@ -75,33 +91,26 @@ def matched_term_ids(array: str, field: str, terms: Sequence[tuple[int, str]]) -
 
     Matching is literal and case-insensitive (Unicode lower case on both sides).
     """
-    if not terms:
-        return F.array().cast("array<bigint>")
-    lowered = F.transform(F.col(array), lambda e: F.lower(e.getField(field)))
-    hits = F.filter(_terms_literal(terms), lambda t: F.coalesce(F.exists(lowered, lambda o: o.contains(t["t"])), F.lit(False)))
-    return F.array_sort(F.array_distinct(F.transform(hits, lambda t: t["id"])))
+    return text_term_ids(joined_lower(array, field), terms, lowered=True)
 
 
 def any_term(array: str, field: str, terms: Sequence[tuple[int, str]]) -> Column:
     """True when some element's ``field`` contains any of the terms."""
     if not terms:
         return F.lit(False)
-    lowered_terms = [F.lower(F.lit(t)) for _, t in terms]
-
-    def element_hit(e: Column) -> Column:
-        low = F.lower(e.getField(field))
-        return F.coalesce(reduce(lambda a, b: a | b, [low.contains(t) for t in lowered_terms]), F.lit(False))
-
-    return F.coalesce(F.exists(F.col(array), element_hit), F.lit(False))
+    _check_terms(terms)
+    text = joined_lower(array, field)
+    return F.coalesce(reduce(lambda a, b: a | b, [text.contains(F.lower(F.lit(t))) for _, t in terms]), F.lit(False))
 
 
-def text_term_ids(text: Column, terms: Sequence[tuple[int, str]]) -> Column:
-    """Ascending ids of the terms contained in a single text column."""
+def text_term_ids(text: Column, terms: Sequence[tuple[int, str]], lowered: bool = False) -> Column:
+    """Ascending distinct ids of the terms contained in a single text column."""
     if not terms:
         return F.array().cast("array<bigint>")
-    low = F.lower(text)
-    hits = F.filter(_terms_literal(terms), lambda t: F.coalesce(low.contains(t["t"]), F.lit(False)))
-    return F.array_sort(F.transform(hits, lambda t: t["id"]))
+    _check_terms(terms)
+    low = text if lowered else F.lower(text)
+    hits = [F.when(low.contains(F.lower(F.lit(t))), F.lit(i).cast("bigint")) for i, t in terms]
+    return F.array_sort(F.array_distinct(F.array_compact(F.array(*hits))))
 
 
 def match_terms_join(names: DataFrame, name_col: str, terms: DataFrame, id_col: str = "term_id", term_col: str = "term") -> DataFrame:
