@@ -55,17 +55,20 @@ def count_matching(array: str, field: str, term: str, case_sensitive: bool = Fal
     )
 
 
-def watchlist_terms(watchlist: DataFrame, id_col: str = "term_id", term_col: str = "term") -> list[tuple[int, str]]:
-    """The usable terms of a watchlist as ``(term_id, trimmed term)``, ordered by id.
-
-    Terms are trimmed of leading and trailing white space and empty ones are dropped.
-    The list is read to the driver only after its size is checked against
-    ``MAX_INLINE_TERMS``; callers use ``match_terms_join`` for longer lists.
+def watchlist_terms(
+    watchlist: DataFrame, id_col: str = "term_id", term_col: str = "term", limit: int = MAX_INLINE_TERMS
+) -> list[tuple[int, str]] | None:
+    """The usable terms of a watchlist as ``(term_id, trimmed term)``, ordered by id, or
+    None when there are more than ``limit`` of them.
+
+    Terms are trimmed of leading and trailing white space and empty ones are dropped. At
+    most ``limit + 1`` rows are read to the driver; a longer list is matched with
+    ``term_matches`` through a join instead of being inlined into the plan.
     """
     cleaned = watchlist.select(F.col(id_col).alias("id"), normalize_term(term_col).alias("t")).where(F.length("t") > 0)
-    rows = cleaned.orderBy("id").limit(MAX_INLINE_TERMS + 1).collect()
-    if len(rows) > MAX_INLINE_TERMS:
-        raise OverflowError(f"watchlist holds more than {MAX_INLINE_TERMS} terms; use match_terms_join")
+    rows = cleaned.orderBy("id").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
     return [(r["id"], r["t"]) for r in rows]
 
 
@@ -117,26 +120,46 @@ def match_terms_join(names: DataFrame, name_col: str, terms: DataFrame, id_col:
     """Exact literal substring matches of many terms against many names, as an equi-join.
 
     For each term length L, every substring of length L of each distinct lower-cased name
-    is joined to the terms of that length. The work grows with the distinct names times
-    the few distinct term lengths, never with names times terms. Returns
-    ``(name_col, term_id)`` pairs for the distinct names that match.
+    is joined to the lower-cased terms of that length. The work grows with the distinct
+    names times the few distinct term lengths, never with names times terms. Returns
+    distinct ``(name_col, term_id)`` pairs, ``name_col`` as given.
     """
     t = terms.select(F.col(id_col).alias("term_id"), F.lower(normalize_term(term_col)).alias("_t")).where(F.length("_t") > 0)
     t = t.withColumn("_len", F.length("_t"))
-    lengths = [r["_len"] for r in t.select("_len").distinct().collect()]
+    lengths = sorted(r["_len"] for r in t.select("_len").distinct().collect())
     distinct_names = names.select(name_col).where(F.col(name_col).isNotNull()).distinct()
     low = F.lower(F.col(name_col))
     parts = []
     for n in lengths:
-        subs = F.transform(F.sequence(F.lit(1), F.greatest(F.length(low) - n + 1, F.lit(0))), lambda i: F.substring(low, i, n))
-        exploded = distinct_names.select(name_col, F.explode(F.filter(subs, lambda s: F.length(s) == n)).alias("_t"))
-        parts.append(exploded.withColumn("_len", F.lit(n)))
+        starts = F.sequence(F.lit(1), F.greatest(F.length(low) - n + 1, F.lit(1)))
+        subs = F.filter(F.transform(starts, lambda i: F.substring(low, i, n)), lambda x: F.length(x) == n)
+        parts.append(distinct_names.select(name_col, F.explode(F.array_distinct(subs)).alias("_t")).withColumn("_len", F.lit(n)))
     if not parts:
         return names.sparkSession.createDataFrame([], f"`{name_col}` string, term_id bigint")
     grams = reduce(DataFrame.unionByName, parts)
     return grams.join(t, ["_t", "_len"]).select(name_col, "term_id").distinct()
 
 
+def term_matches(docs: DataFrame, array: str, field: str, watchlist: DataFrame, out_col: str = "matched_terms",
+                 terms: Sequence[tuple[int, str]] | None = None) -> DataFrame:
+    """``docs`` plus ``out_col``: ascending ids of the watchlist terms that some element's
+    ``field`` contains (empty when none).
+
+    With ``terms`` (a checked, inlined list) this is a projection. Otherwise the distinct
+    names are matched by ``match_terms_join`` and the hits are joined back to each row
+    through a row id, so the watchlist never passes through the driver.
+    """
+    if terms is not None:
+        return docs.withColumn(out_col, matched_term_ids(array, field, terms))
+    with_id = docs.withColumn("_rid", F.monotonically_increasing_id()).persist()
+    names = with_id.select("_rid", F.explode(F.col(array).getField(field)).alias("_name")).where(F.col("_name").isNotNull())
+    names = names.withColumn("_name", F.lower("_name"))
+    pairs = match_terms_join(names.select("_name"), "_name", watchlist)
+    hits = names.join(pairs, "_name").groupBy("_rid").agg(F.array_sort(F.collect_set("term_id")).alias(out_col))
+    joined = with_id.join(hits, "_rid", "left")
+    return joined.withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast("array<bigint>"))).drop("_rid")
+
+
 def select_documents(docs: DataFrame, *predicates: Column) -> DataFrame:
     """Keep the documents for which every predicate holds."""
     if not predicates:
