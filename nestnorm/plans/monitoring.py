@@ -196,6 +196,13 @@ def passing_documents(documents: DataFrame) -> DataFrame:
     return document_reasons(documents).where(F.array_size("reasons") == 0).drop("reasons")
 
 
+def passing_documents_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The received rows a quarantining load passes on: every row that breaks no load
+    rule (number present, valid date inside its window, at least one assignee and one
+    inventor), repeated rows kept."""
+    return passing_documents(docs(spark, tables)).select("request_id", "page", "position", "patent_number", "patent_date")
+
+
 def approx_distinct_inventors_per_window(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct inventor ids per window (HyperLogLog++, relative std ``rsd``)."""
     ids = docs(spark, tables).select("window_end", F.explode(F.col("inventors.inventor_id")).alias("inventor_id"))
@@ -340,6 +347,14 @@ WITH r AS (
 SELECT * FROM r WHERE len(reasons) > 0
 """
 
+PASSING_DOCUMENTS_SQL = f"""
+SELECT request_id, page, position, patent_number, patent_date FROM patent_docs
+WHERE patent_number IS NOT NULL AND trim(patent_number) <> ''
+  AND {iso_date_sql('patent_date')} >= CAST(CAST(window_end AS DATE) - INTERVAL 3 MONTH AS DATE)
+  AND {iso_date_sql('patent_date')} < CAST(window_end AS DATE)
+  AND coalesce(len(assignees), 0) > 0 AND coalesce(len(inventors), 0) > 0
+"""
+
 CO_ASSIGNEE_PAIRS_SQL = """
 WITH r AS (SELECT row_number() OVER () AS rid, patent_number, assignees FROM patent_docs WHERE patent_number IS NOT NULL),
 ids AS (SELECT DISTINCT rid, patent_number, u.a.assignee_id AS id FROM r, unnest(r.assignees) AS u(a)

@@ -18,6 +18,7 @@ CASES = [
     (monitoring.numeric_field_audit, monitoring.NUMERIC_FIELD_AUDIT_SQL),
     (monitoring.validate_documents, monitoring.VALIDATE_DOCUMENTS_SQL),
     (monitoring.co_assignee_pairs, monitoring.CO_ASSIGNEE_PAIRS_SQL),
+    (monitoring.passing_documents_job, monitoring.PASSING_DOCUMENTS_SQL),
 ]
 
 
