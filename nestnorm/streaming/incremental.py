@@ -33,9 +33,9 @@ class IncrementalStore:
         self.root = root.rstrip("/")
         self.versions = VersionedTables(spark, self.root)
         text = fs.read_text(spark, f"{self.root}/{PROGRESS_FILE}")
-        progress = json.loads(text) if text else {"batch_id": -1, "heads": seed}
+        progress = json.loads(text) if text else {"batch_id": -1, "heads": seed, "unique": []}
         self.last_batch = int(progress["batch_id"])
-        self.loader = StoreLoader(spark, self.versions, TABLES, heads=progress["heads"])
+        self.loader = StoreLoader(spark, self.versions, TABLES, heads=progress["heads"], unique=progress.get("unique", []))
         self.loader.publish()
 
     def fold(self, batch: DataFrame, batch_id: int) -> None:
@@ -47,7 +47,7 @@ class IncrementalStore:
             apply_batches_in_order(self.loader, batch, DOC_ORDER, publish_each=False, version_prefix=f"b{batch_id:09d}")
         finally:
             batch.unpersist()
-        progress = {"batch_id": batch_id, "heads": self.loader.heads}
+        progress = {"batch_id": batch_id, "heads": self.loader.heads, "unique": sorted(self.loader.unique)}
         fs.replace_text(self.spark, f"{self.root}/{PROGRESS_FILE}", json.dumps(progress))
         self.last_batch = batch_id
         self.loader.publish()
