@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from nestnorm.functions.dates import iso_date, quarter_bounds
 from nestnorm.functions.text import contains_ci, normalize_term
+from nestnorm.session import ensure_checkpoint_dir
 
 # Largest watchlist that is inlined into the query plan as literals. A watchlist is a
 # hand-kept configuration table; beyond this size the term match runs as a join.
@@ -147,11 +148,14 @@ def term_matches(docs: DataFrame, array: str, field: str, watchlist: DataFrame,
 
     With ``terms`` (a checked, inlined list) this is a projection. Otherwise the distinct
     names are matched by ``match_terms_join`` and the hits are joined back to each row
-    through a row id, so the watchlist never passes through the driver.
+    through a row id, so the watchlist never passes through the driver. The rows are
+    checkpointed to the shared checkpoint folder first, which fixes their ids for both
+    sides of that join and cuts the lineage.
     """
     if terms is not None:
         return docs.withColumn(out_col, matched_term_ids(array, field, terms))
-    with_id = docs.withColumn("_rid", F.monotonically_increasing_id()).persist()
+    ensure_checkpoint_dir(docs.sparkSession)
+    with_id = docs.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
     names = with_id.select("_rid", F.explode(F.col(array).getField(field)).alias("_name")).where(F.col("_name").isNotNull())
     names = names.withColumn("_name", F.lower("_name"))
     pairs = match_terms_join(names.select("_name"), "_name", watchlist)
