@@ -13,7 +13,6 @@ from nestnorm.operators.selection import (
     count_matching,
     in_quarter,
     in_window,
-    matched_term_ids,
     page_slice as slice_rows,
     select_documents as where_all,
     select_fields as project_fields,

@@ -9,7 +9,6 @@ must be safe to call again: a failed task is simply re-run by Spark.
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Callable, Iterator
 
@@ -71,7 +70,3 @@ def read_pages(
     allpages = first.unionByName(rest)
     return allpages.select("request_id", "page", "parsed", "count", "total_patent_count", "documents", "envelope")
 
-
-def page_count(total: int, per_page: int) -> int:
-    """Pages needed for ``total`` documents at ``per_page`` per page (at least one)."""
-    return max(1, math.ceil(total / per_page))
