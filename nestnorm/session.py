@@ -21,7 +21,8 @@ def build_session(app_name: str = "nestnorm", master: str | None = None, **conf:
     """Return a session with the settings the jobs are written for.
 
     Adaptive execution stays on so shuffle partition counts, skewed joins and small
-    broadcasts are decided at run time from real sizes.
+    broadcasts are decided at run time from real sizes. Parquet aggregate pushdown lets
+    the loads read a stored table's row count and highest position from file footers.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +31,7 @@ def build_session(app_name: str = "nestnorm", master: str | None = None, **conf:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.parquet.aggregatePushdown": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
