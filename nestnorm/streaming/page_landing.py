@@ -1,7 +1,8 @@
 """Streaming page landing: land a request's documents once all its promised documents are in.
 
-Received rows are kept in a ``received`` table partitioned by window and micro-batch.
-After each micro-batch, the requests it touched are counted against the largest total
+Received rows are kept in a ``received`` table partitioned by window, a hash bucket of
+the request id and micro-batch, so each micro-batch re-reads only the buckets of the
+requests it touched. After each micro-batch, those requests are counted against the largest total
 their successful page headers promise; requests that just became complete are landed as
 JSON envelopes under ``run_date=/window_end=/batch=`` folders, and recorded. Every write
 of micro-batch N replaces only folders named after N, so a replay after a crash
@@ -21,6 +22,13 @@ from nestnorm.sources.landing import envelopes_from_documents
 
 DOC_KEY = ["request_id", "page", "position"]
 
+# Hash buckets of the request id in the ``received`` table.
+REQUEST_BUCKETS = 64
+
+
+def request_bucket(col: str = "request_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(REQUEST_BUCKETS)).cast("int")
+
 
 def promised_totals(headers: DataFrame) -> DataFrame:
     """Largest total promised by a successful (status 200) attempt, per request."""
@@ -49,18 +57,26 @@ class PageLanding:
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
     def fold(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(DOC_KEY).withColumn("batch", F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
+        batch = (
+            batch.dropDuplicates(DOC_KEY)
+            .withColumn("req_bucket", request_bucket())
+            .withColumn("batch", F.lit(batch_id))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         try:
-            self._write_partitioned(batch, self.received_path, ["window_end", "batch"])
-            windows = [r["window_end"] for r in batch.select("window_end").distinct().collect()]
+            self._write_partitioned(batch, self.received_path, ["window_end", "req_bucket", "batch"])
+            # At most one row per (window, bucket) pair touched: a bounded list.
+            parts = batch.select("window_end", "req_bucket").distinct().collect()
             touched = batch.select("request_id").distinct()
         finally:
             batch.unpersist()
-        if not windows:
+        if not parts:
             return
+        windows = sorted({r["window_end"] for r in parts})
+        buckets = sorted({r["req_bucket"] for r in parts})
         received = (
             self.spark.read.parquet(self.received_path)
-            .where(F.col("window_end").isin(windows) & (F.col("batch") <= batch_id))
+            .where(F.col("window_end").isin(windows) & F.col("req_bucket").isin(buckets) & (F.col("batch") <= batch_id))
             .join(touched, "request_id", "left_semi")
             .dropDuplicates(DOC_KEY)
         ).persist(StorageLevel.MEMORY_AND_DISK)
