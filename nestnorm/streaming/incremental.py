@@ -3,15 +3,17 @@
 Documents are read as a file stream. Each micro-batch may hold several runs; they are
 applied in (run_date, window_end) order with the same merge-and-check step as a batch
 load, each run writing new table versions. After a micro-batch, the new heads are
-recorded with its id in one progress file that is replaced atomically. Spark's own
-checkpoint replays a micro-batch that did not commit; the progress file tells whether
-its heads were already recorded, so a batch is never applied twice, and its version
-folders are named after the micro-batch so a replay overwrites rather than duplicates.
+recorded in a new progress file named after its id (created atomically, never edited).
+Spark's own checkpoint replays a micro-batch that did not commit; the newest progress
+file tells whether its heads were already recorded, so a batch is never applied twice,
+and its version folders are named after the micro-batch so a replay overwrites rather
+than duplicates.
 """
 
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,8 @@ from nestnorm.plans.loading import TABLES, StoreLoader, TableResult, apply_batch
 from nestnorm.sources import fs
 from nestnorm.sources.versioned import VersionedTables
 
-PROGRESS_FILE = "_progress.json"
+PROGRESS_DIR = "_progress"
+PROGRESS_NAME = re.compile(r"^(\d{12})\.json$")
 
 
 class IncrementalStore:
@@ -32,7 +35,8 @@ class IncrementalStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.versions = VersionedTables(spark, self.root)
-        text = fs.read_text(spark, f"{self.root}/{PROGRESS_FILE}")
+        recorded = sorted(n for n in fs.list_names(spark, f"{self.root}/{PROGRESS_DIR}") if PROGRESS_NAME.match(n))
+        text = fs.read_text(spark, f"{self.root}/{PROGRESS_DIR}/{recorded[-1]}") if recorded else None
         progress = json.loads(text) if text else {"batch_id": -1, "heads": seed, "unique": []}
         self.last_batch = int(progress["batch_id"])
         self.loader = StoreLoader(spark, self.versions, TABLES, heads=progress["heads"], unique=progress.get("unique", []))
@@ -48,7 +52,7 @@ class IncrementalStore:
         finally:
             batch.unpersist()
         progress = {"batch_id": batch_id, "heads": self.loader.heads, "unique": sorted(self.loader.unique)}
-        fs.replace_text(self.spark, f"{self.root}/{PROGRESS_FILE}", json.dumps(progress))
+        fs.write_new_text(self.spark, f"{self.root}/{PROGRESS_DIR}/{batch_id:012d}.json", json.dumps(progress))
         self.last_batch = batch_id
         self.loader.publish()
 
