@@ -8,7 +8,7 @@ from nestnorm.plans.loading import STORE_SOURCES, TABLES
 from nestnorm.session import new_run_dir
 from nestnorm.sources.tables import read_table, table_path
 from nestnorm.streaming.incremental import load_incremental
-from nestnorm.streaming.page_landing import land_pages_stream, landed_rows
+from nestnorm.streaming.page_landing import held_requests, land_pages_stream, landed_rows
 
 DOCS_FILE = "patent_docs.parquet"
 
@@ -36,13 +36,32 @@ def stream_page_landing(spark: SparkSession, tables: str, root: str | None = Non
     return landed_rows(spark, landing)
 
 
+def stream_held_requests(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Requests the page-landing stream is still holding back: received documents below
+    the promised total (or no successful header), with both counts, so missing pages can
+    be fetched again."""
+    run = root or new_run_dir(spark, "stream_held_requests")
+    schema = read_table(spark, tables, "patent_docs").schema
+    landing = land_pages_stream(
+        spark, tables, schema, read_table(spark, tables, "page_headers"), f"{run}/out", f"{run}/checkpoint", path_glob=DOCS_FILE
+    )
+    return held_requests(spark, landing).select("request_id", "received", "total")
+
+
+STREAM_HELD_REQUESTS_SQL = """
+WITH t AS (SELECT request_id, max(total_patent_count) AS total FROM page_headers WHERE status = 200 GROUP BY request_id),
+r AS (SELECT request_id, count(DISTINCT (page, position)) AS received FROM patent_docs GROUP BY request_id)
+SELECT r.request_id, r.received, t.total FROM r LEFT JOIN t USING (request_id)
+WHERE t.total IS NULL OR r.received <> t.total
+"""
+
+
 # Reference SQL (DuckDB): the documents of requests whose distinct (page, position) pairs
 # reach the largest total of their successful headers.
 STREAM_PAGE_LANDING_SQL = """
 WITH t AS (SELECT request_id, max(total_patent_count) AS total FROM page_headers WHERE status = 200 GROUP BY request_id),
-d AS (SELECT request_id, page, position, any_value(run_date) AS run_date, any_value(window_end) AS window_end,
-             any_value(patent_number) AS patent_number
-      FROM patent_docs GROUP BY request_id, page, position),
+d AS (SELECT request_id, page, position, run_date, window_end, patent_number FROM patent_docs
+      QUALIFY row_number() OVER (PARTITION BY request_id, page, position ORDER BY run_date DESC, window_end DESC) = 1),
 c AS (SELECT request_id FROM d JOIN t USING (request_id) GROUP BY request_id, t.total HAVING count(*) = t.total)
 SELECT request_id, page, position, run_date, window_end, patent_number FROM d WHERE request_id IN (SELECT request_id FROM c)
 """

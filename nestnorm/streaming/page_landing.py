@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nestnorm.operators.merge import dedup
 from nestnorm.patents import ARRAY_FIELDS, PATENT_FIELDS
 from nestnorm.sources import fs
 from nestnorm.sources.landing import envelopes_from_documents
@@ -30,6 +31,13 @@ def request_bucket(col: str = "request_id"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(REQUEST_BUCKETS)).cast("int")
 
 
+def one_row_per_document(rows: DataFrame) -> DataFrame:
+    """One row per (request, page, position): the one from the newest run, so repeated
+    deliveries of a page, and the same request id reused by another run, always resolve
+    to the same row."""
+    return dedup(rows, DOC_KEY, order_by=[F.col("run_date"), F.col("window_end")])
+
+
 def promised_totals(headers: DataFrame) -> DataFrame:
     """Largest total promised by a successful (status 200) attempt, per request."""
     return headers.where(F.col("status") == 200).groupBy("request_id").agg(F.max("total_patent_count").alias("total"))
@@ -58,7 +66,7 @@ class PageLanding:
 
     def fold(self, batch: DataFrame, batch_id: int) -> None:
         batch = (
-            batch.dropDuplicates(DOC_KEY)
+            one_row_per_document(batch)
             .withColumn("req_bucket", request_bucket())
             .withColumn("batch", F.lit(batch_id))
             .persist(StorageLevel.MEMORY_AND_DISK)
@@ -78,8 +86,10 @@ class PageLanding:
             self.spark.read.parquet(self.received_path)
             .where(F.col("window_end").isin(windows) & F.col("req_bucket").isin(buckets) & (F.col("batch") <= batch_id))
             .join(touched, "request_id", "left_semi")
-            .dropDuplicates(DOC_KEY)
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        received = one_row_per_document(received.withColumn("window_end", F.col("window_end").cast("string"))).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         try:
             counts = received.groupBy("request_id").agg(F.count(F.lit(1)).alias("received"))
             complete = counts.join(self.totals, "request_id").where(F.col("received") == F.col("total")).select("request_id")
@@ -88,7 +98,8 @@ class PageLanding:
                 complete = complete.join(earlier, "request_id", "left_anti")
             complete = complete.persist(StorageLevel.MEMORY_AND_DISK)
             docs = received.join(complete, "request_id", "left_semi")
-            env = envelopes_from_documents(docs, ["run_date", "window_end", "request_id", "page"], PATENT_FIELDS + ARRAY_FIELDS)
+            # Documents keep their own position: positions of one page need not be contiguous.
+            env = envelopes_from_documents(docs, ["run_date", "window_end", "request_id", "page"], ["position"] + PATENT_FIELDS + ARRAY_FIELDS)
             env = env.join(self.totals.withColumnRenamed("total", "total_patent_count"), "request_id", "left")
             self._write_partitioned(
                 env.select("request_id", "page", "count", "total_patent_count", "patents", "run_date", "window_end", F.lit(batch_id).alias("batch")),
@@ -139,7 +150,9 @@ def landed_rows(spark: SparkSession, landing: PageLanding) -> DataFrame:
         "request_id", "page", F.col("run_date").cast("string").alias("run_date"), F.col("window_end").cast("string").alias("window_end"),
         F.posexplode("patents").alias("p", "d"),
     )
-    return docs.select("request_id", "page", F.col("p").alias("position"), "run_date", "window_end", F.col("d.patent_number").alias("patent_number"))
+    return docs.select(
+        "request_id", "page", F.col("d.position").alias("position"), "run_date", "window_end", F.col("d.patent_number").alias("patent_number")
+    )
 
 
 def held_requests(spark: SparkSession, landing: PageLanding) -> DataFrame:
