@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from nestnorm.llm.language_id import fit_language_model, predict_language
 from nestnorm.llm.packing import pack_documents
+from nestnorm.llm.quality_rules import rate_documents
 from nestnorm.llm.token_files import read_token_files, with_checksum, write_token_files
+from nestnorm.llm.warc_bundles import read_archives, write_archives
 from nestnorm.llm.window_dedup import remove_repeated_windows
 from nestnorm.session import new_run_dir
 from nestnorm.sources.tables import read_table
@@ -47,3 +49,16 @@ def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = docs.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False)))
     model = fit_language_model(docs.where(~F.col("held_out")))
     return predict_language(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def rated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality measures and verdict of every document; labelled good ones set the target."""
+    trusted = read_table(spark, tables, "labels").where("quality = 1")
+    return rate_documents(_texts(spark, tables), trusted).drop("text")
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write every page to WARC archives and describe the records that are read back."""
+    path = f"{new_run_dir(spark, 'archives')}/warc"
+    write_archives(read_table(spark, tables, "pages"), path, date="2024-01-01T00:00:00Z")
+    return read_archives(spark, path, payloads=False).drop("url")

@@ -52,11 +52,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Documents with their ids and ``start``, the number of ids in all documents before."""
+    """Documents with their ids and ``start``, the number of ids in all documents before.
+
+    Only the number of ids in each file, one row a file, is broadcast.
+    """
     rows = spark.read.schema(_SCHEMA).orc(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return rows.join(parts, "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(parts), "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def with_checksum(tokens: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from struct import pack
 
 # Python counts U+001C to U+001F as white space; the tokenizers do not.
-_SPACED = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-_BARE = re.compile(r"[\S\x1c-\x1f]+")
+# A comma or full stop after a letter starts a new word, which leaves fewer different ones.
+_SPACED = re.compile(r"[^\S\x1c-\x1f]*(?:[^\W\d_]++(?=[.,])|[\S\x1c-\x1f]+)|[^\S\x1c-\x1f]+")
+_BARE = re.compile(r"[^\W\d_]++(?=[.,])|[\S\x1c-\x1f]+")
 
 
 class WordEncoder:
@@ -16,10 +18,10 @@ class WordEncoder:
 
     The supported tokenizers never join characters across the start of a run of white
     space, so a text's ids are those of its words, one after the other. Words recur, so
-    their ids are kept, up to ``max_words``.
+    their ids are kept: up to ``max_words`` new ones, and those kept before them.
     """
 
-    def __init__(self, path: str, max_words: int = 700_000):
+    def __init__(self, path: str, max_words: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -27,18 +29,21 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         spaced = self._tokenizer.encode("a b", add_special_tokens=False).ids != self._tokenizer.encode("a  b", add_special_tokens=False).ids
         self._split = (_SPACED if spaced else _BARE).findall
-        self._max, self._ids = max_words, {}
+        self._max, self._ids, self._older = max_words, {}, {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self._split(t) for t in texts]
         needed = set().union(*split)
-        missing = list(needed.difference(self._ids))
+        missing = needed.difference(self._ids)
         if len(self._ids) + len(missing) > self._max:
-            self._ids, missing = {}, list(needed)
-        for k in range(0, len(missing), 20_000):
-            part = missing[k : k + 20_000]
+            self._older, self._ids, missing = self._ids, {}, needed
+        known = missing.intersection(self._older)
+        self._ids.update(zip(known, map(self._older.__getitem__, known)))
+        new = list(missing.difference(known))
+        for k in range(0, len(new), 20_000):
+            part = new[k : k + 20_000]
             for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._ids[word] = b"".join([i.to_bytes(4, "little") for i in found.ids])
+                self._ids[word] = pack(f"<{len(ids := found.ids)}I", *ids)
         return [b"".join(map(self._ids.__getitem__, s)) for s in split]
 
 
