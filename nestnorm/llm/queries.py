@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestnorm.llm.language_id import fit_language_model, predict_language
+from nestnorm.llm.near_dedup import near_duplicates
 from nestnorm.llm.packing import pack_documents
 from nestnorm.llm.quality_rules import rate_documents
 from nestnorm.llm.token_files import read_token_files, with_checksum, write_token_files
@@ -62,3 +63,8 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'archives')}/warc"
     write_archives(read_table(spark, tables, "pages"), path, date="2024-01-01T00:00:00Z")
     return read_archives(spark, path, payloads=False).drop("url")
+
+
+def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the smallest id among its near duplicates."""
+    return near_duplicates(_texts(spark, tables))
