@@ -75,9 +75,12 @@ def slices(offsets: np.ndarray, size: int = _SLICE_BYTES) -> list[tuple[int, int
     return cuts
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the index of each row's first word."""
-    inside = _IN_WORD[data]
+def words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = _IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the index of each row's first word.
+
+    ``letters`` tells for every byte value whether it belongs to words.
+    """
+    inside = letters[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -88,12 +91,12 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = _IN_WORD) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the index of each row's first word."""
     found, bounds, total = [], [0], 0
     for a, b in slices(offsets):
         part, own = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
-        starts, ends, first = words(part, own)
+        starts, ends, first = words(part, own, letters)
         found.append(mix(rolling(byte_values(part), starts, ends)))
         bounds.extend((first[1:] + total).tolist())
         total += len(starts)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestnorm.llm.language_id import fit_language_model, predict_language
+from nestnorm.llm.merge_dropout import decode_pieces, encode_with_dropout
 from nestnorm.llm.near_dedup import near_duplicates
 from nestnorm.llm.packing import pack_documents
 from nestnorm.llm.quality_rules import rate_documents
 from nestnorm.llm.token_files import read_token_files, with_checksum, write_token_files
+from nestnorm.llm.topk_search import build_index, search
 from nestnorm.llm.warc_bundles import read_archives, write_archives
 from nestnorm.llm.window_dedup import remove_repeated_windows
 from nestnorm.session import new_run_dir
@@ -68,3 +70,17 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the smallest id among its near duplicates."""
     return near_duplicates(_texts(spark, tables))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best BM25 matches, in the whole corpus, of every hundredth document."""
+    index, docs = f"{new_run_dir(spark, 'index')}/shards", _texts(spark, tables)
+    build_index(docs, index)
+    return search(spark, index, docs.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id"))
+
+
+def dropout_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Piece ids of every document under merge dropout, and a checksum of what they spell."""
+    model = _tokenizer("piece_bpe_32k.model")
+    decoded = decode_pieces(encode_with_dropout(_texts(spark, tables), model), model)
+    return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", F.sha2("text", 256).alias("text_sha256"))
