@@ -10,6 +10,8 @@ from nestnorm.sources.tables import read_table
 
 STAGES = [
     ("language identification", stages.known_language),
+    ("quality rules", stages.good_quality),
+    ("near-duplicate removal", stages.without_near_duplicates),
     ("substring dedup", stages.without_repeated_passages),
     ("packing", stages.packed),
 ]

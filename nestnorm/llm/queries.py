@@ -12,6 +12,7 @@ from nestnorm.llm.merge_dropout import decode_pieces, encode_with_dropout
 from nestnorm.llm.near_dedup import near_duplicates
 from nestnorm.llm.packing import pack_documents
 from nestnorm.llm.quality_rules import rate_documents
+from nestnorm.llm.suffix_dedup import remove_repeated_bytes
 from nestnorm.llm.token_files import read_token_files, with_checksum, write_token_files
 from nestnorm.llm.topk_search import build_index, search
 from nestnorm.llm.warc_bundles import read_archives, write_archives
@@ -84,3 +85,9 @@ def dropout_pieces(spark: SparkSession, tables: str) -> DataFrame:
     model = _tokenizer("piece_bpe_32k.model")
     decoded = decode_pieces(encode_with_dropout(_texts(spark, tables), model), model)
     return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", F.sha2("text", 256).alias("text_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that the corpus repeats."""
+    kept = remove_repeated_bytes(_texts(spark, tables))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
