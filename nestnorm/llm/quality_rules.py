@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
+PRIOR = 4 * BUCKETS
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 _PLACE_BITS = 26  # of a word in its text
@@ -77,21 +78,22 @@ def _buckets() -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int, id_col: str, text_col: str) -> list[float]:
     """For every bucket, the log of its share in trusted documents over that in all.
 
-    Counts start at one. Without trusted documents all ratios are 0.
+    Trusted counts start with ``PRIOR`` n-grams dealt like the whole corpus, so that a
+    small trusted set judges mildly. Without trusted documents all ratios are 0.
     """
     ids = trusted.select(F.col(id_col).alias("trusted")).where("trusted IS NOT NULL").distinct()
     ids = ids.orderBy(F.xxhash64("trusted"), "trusted").limit(max_trusted)
     rows = docs.select(F.col(id_col).alias("id"), _hashes(F.coalesce(text_col, F.lit(""))).alias("hashes"))
     rows = rows.join(F.broadcast(ids), F.col("id") == F.col("trusted"), "left")
     found = rows.select("trusted", F.explode(_buckets()).alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("t"))
-    n, t = [1] * BUCKETS, [1] * BUCKETS
+    n, t = [0] * BUCKETS, [0] * BUCKETS
     for r in found.collect():
-        n[r.bucket] += r.n
-        t[r.bucket] += r.t
-    if sum(t) == BUCKETS:
+        n[r.bucket], t[r.bucket] = r.n, r.t
+    if not sum(t):
         return [0.0] * BUCKETS
-    shift = math.log(sum(n)) - math.log(sum(t))
-    return [math.log(b) - math.log(a) + shift for a, b in zip(n, t)]
+    share = PRIOR / sum(n)
+    shift = math.log(sum(n)) - math.log(sum(t) + PRIOR)
+    return [math.log((b + share * a) / a) + shift if a else 0.0 for a, b in zip(n, t)]
 
 
 def rate_documents(

@@ -36,10 +36,10 @@ def segments(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.nda
     """First window, number of windows and anchor of every segment, and whether it may
     repeat a window within itself.
 
-    The anchor is taken over strings of half a window's length. Periodic text gives one
+    The anchor is taken over strings of a quarter of a window. Periodic text gives one
     anchor for long stretches; these are cut into equal segments.
     """
-    short, none = window // 2, np.zeros(0, np.int64)
+    short, none = window // 4, np.zeros(0, np.int64)
     found = [(none, none, none.astype(np.uint64), none.astype(bool))]
     for a, b in slices(offsets):
         part, own = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
