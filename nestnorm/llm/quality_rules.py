@@ -119,6 +119,9 @@ def rate_documents(
     rows = rows.select("doc", "full", F.regexp_extract_all("full", F.lit(WORD), F.lit(0)).alias("words"), _hashes(F.col("full")).alias("hashes"))
     rows = rows.withColumn("found", _buckets()).withColumn("keys", _window_keys()).withColumn("places", _repeated_places())
     ratio = F.aggregate("found", F.lit(0.0), lambda total, b: total + F.get(ratios, b.cast("int"))) / F.greatest(F.size("found"), F.lit(1))
-    rows = rows.select("doc.*", *[c.alias(k) for k, c in _base_columns(F.col("full")).items()], _covered_words().alias("n_repeat_words"), ratio.alias("llr"))
+    measures = {**_base_columns(F.col("full")), "n_repeat_words": _covered_words(), "llr": ratio}
+    # A filter on the verdict stops at this generator; moved further down, it would repeat
+    # the measures inside one another.
+    rows = rows.select("doc", F.inline(F.array(F.struct(*[c.alias(k) for k, c in measures.items()])))).select("doc.*", *measures)
     rows = rows.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     return rows.withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold))

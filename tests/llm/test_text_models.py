@@ -49,7 +49,7 @@ def test_ratio_rejects_what_trusted_text_never_holds(spark):
     vocabulary = [make_text(rng, "en", 1) for _ in range(300)]
     plain = [(k, " ".join(rng.choices(vocabulary, k=800))) for k in range(300)]  # made up for the test
     junk = [(1000 + k, t.replace(" ", "%% ")) for k, t in plain[:30]]
-    docs = spark.createDataFrame(plain + junk, "doc_id bigint, text string")
+    docs = spark.createDataFrame(plain + junk, "doc_id bigint, text string").repartition(2)
     assert {r.doc_id for r in rate_documents(docs, docs.where("doc_id < 200")).where("kept").collect()} == set(range(300))
     assert {r.kept for r in rate_documents(docs, docs.where("false")).collect()} == {True}
 
