@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
-UNSIGNED_PATTERN = r"^[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+\z"
+UNSIGNED_PATTERN = r"^[0-9]+\z"
 
 
 def is_whole_number(col: Column | str, signed: bool = True) -> Column:

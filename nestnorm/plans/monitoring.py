@@ -171,7 +171,7 @@ def document_reasons(documents: DataFrame) -> DataFrame:
     """Add ``reasons``: the load rules a document row breaks, in a fixed order."""
     date = iso_date("patent_date")
     rules = [
-        ("no_number", F.col("patent_number").isNull() | (F.trim("patent_number") == "")),
+        ("no_number", F.col("patent_number").isNull() | ~F.col("patent_number").rlike(r"\S")),
         ("bad_date", date.isNull()),
         ("outside_window", date.isNotNull() & ((date < window_start("window_end")) | (date >= iso_date("window_end")))),
         ("no_assignee", F.coalesce(F.array_size("assignees"), F.lit(0)) == 0),
@@ -205,7 +205,7 @@ def passing_documents_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_distinct_inventors_per_window(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct inventor ids per window (HyperLogLog++, relative std ``rsd``)."""
-    ids = docs(spark, tables).select("window_end", F.explode(F.col("inventors.inventor_id")).alias("inventor_id"))
+    ids = docs(spark, tables).select("window_end", F.explode_outer(F.col("inventors.inventor_id")).alias("inventor_id"))
     return ids.groupBy("window_end").agg(F.approx_count_distinct("inventor_id", rsd).alias("inventors"))
 
 

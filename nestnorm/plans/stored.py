@@ -131,7 +131,7 @@ def top_assignees_per_year(spark: SparkSession, tables: str, top: int = 10) -> D
     """The ``top`` first assignees by stored patents in each four-digit issue year."""
     p = _latest_patents(spark, tables, ["assignee_0_id", "patent_year"])
     counts = (
-        p.where(F.col("assignee_0_id").isNotNull() & F.col("patent_year").rlike("^[0-9]{4}$"))
+        p.where(F.col("assignee_0_id").isNotNull() & F.col("patent_year").rlike(r"^[0-9]{4}\z"))
         .groupBy("patent_year", F.col("assignee_0_id").alias("assignee_id"))
         .agg(F.count(F.lit(1)).alias("patents"))
     )

@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nestnorm.plans.loading import STORE_SOURCES, TABLES
 from nestnorm.session import new_run_dir
+from nestnorm.sources import fs
 from nestnorm.sources.tables import read_table, table_path
 from nestnorm.streaming.incremental import load_incremental
 from nestnorm.streaming.page_landing import held_requests, land_pages_stream, landed_rows
 
-DOCS_FILE = "patent_docs.parquet"
+
+
+def stream_source(spark: SparkSession, tables: str, name: str) -> tuple[str, str | None]:
+    """Folder and file pattern to stream a table from: a folder of part files is streamed
+    itself, a single file through its parent folder."""
+    path = table_path(tables, name)
+    return (path, None) if fs.is_folder(spark, path) else (tables, path.rpartition("/")[2])
 
 
 def incremental_load(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
@@ -21,7 +28,8 @@ def incremental_load(spark: SparkSession, tables: str, root: str | None = None)
     run = root or new_run_dir(spark, "incremental_load")
     seed = {name: table_path(tables, STORE_SOURCES[name]) for name in TABLES}
     schema = read_table(spark, tables, "patent_docs").schema
-    store = load_incremental(spark, tables, schema, f"{run}/store", f"{run}/checkpoint", seed, path_glob=DOCS_FILE)
+    source, pattern = stream_source(spark, tables, "patent_docs")
+    store = load_incremental(spark, source, schema, f"{run}/store", f"{run}/checkpoint", seed, path_glob=pattern)
     rows = [(r.table_name, r.rows_after, r.null_key_rows, r.max_duplicates, r.passed) for r in store.stats()]
     return spark.createDataFrame(rows, "table_name string, rows_after bigint, null_key_rows bigint, max_duplicates bigint, passed boolean")
 
@@ -30,8 +38,9 @@ def stream_page_landing(spark: SparkSession, tables: str, root: str | None = Non
     """Land complete requests from a stream of received documents; returns what was landed."""
     run = root or new_run_dir(spark, "stream_page_landing")
     schema = read_table(spark, tables, "patent_docs").schema
+    source, pattern = stream_source(spark, tables, "patent_docs")
     landing = land_pages_stream(
-        spark, tables, schema, read_table(spark, tables, "page_headers"), f"{run}/out", f"{run}/checkpoint", path_glob=DOCS_FILE
+        spark, source, schema, read_table(spark, tables, "page_headers"), f"{run}/out", f"{run}/checkpoint", path_glob=pattern
     )
     return landed_rows(spark, landing)
 
@@ -42,8 +51,9 @@ def stream_held_requests(spark: SparkSession, tables: str, root: str | None = No
     be fetched again."""
     run = root or new_run_dir(spark, "stream_held_requests")
     schema = read_table(spark, tables, "patent_docs").schema
+    source, pattern = stream_source(spark, tables, "patent_docs")
     landing = land_pages_stream(
-        spark, tables, schema, read_table(spark, tables, "page_headers"), f"{run}/out", f"{run}/checkpoint", path_glob=DOCS_FILE
+        spark, source, schema, read_table(spark, tables, "page_headers"), f"{run}/out", f"{run}/checkpoint", path_glob=pattern
     )
     return held_requests(spark, landing).select("request_id", "received", "total")
 

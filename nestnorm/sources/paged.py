@@ -60,10 +60,10 @@ def read_pages(
     ids = requests.select(F.col("request_id").cast("long")).distinct()
     first = ids.withColumn("page", F.lit(1)).mapInPandas(_fetcher(fetch, attempts), PAGE_BODY)
     first = envelope_counts(parse_envelopes(first, schema, "body")).persist()
-    pages = first.select(
-        "request_id",
-        F.explode(F.sequence(F.lit(2), F.greatest(F.lit(1), F.ceil(F.col("total_patent_count") / per_page).cast("int")))).alias("page"),
-    ).where(F.col("page") >= 2)
+    # The service may send smaller pages than asked for; the first one shows their real size.
+    size = F.when(F.col("documents").between(1, per_page), F.col("documents")).otherwise(F.lit(per_page))
+    last = F.ceil(F.col("total_patent_count") / size).cast("int")
+    pages = first.where(last >= 2).select("request_id", F.explode(F.sequence(F.lit(2), last)).alias("page"))
     n = fetch_partitions or max(spark.sparkContext.defaultParallelism, 1)
     rest = pages.repartition(n, "request_id", "page").mapInPandas(_fetcher(fetch, attempts), PAGE_BODY)
     rest = envelope_counts(parse_envelopes(rest, schema, "body"))
