@@ -23,11 +23,14 @@ _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 
 def _base_columns(text: Column) -> dict[str, Column]:
     """Word and line counts of a text, from its array column ``words``."""
+    plain = text
+    for symbol in SYMBOLS:
+        plain = F.replace(plain, F.lit(symbol), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))
     return {
         "n_words": F.size("words").cast("bigint"),
-        "word_chars": F.length(F.translate(text, " \t\n\v\f\r", "")).cast("bigint"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint"),
+        "word_chars": F.length(F.array_join("words", "")).cast("bigint"),
+        "n_symbols": (F.length(text) - F.length(plain)).cast("bigint"),
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint"),
     }
 
