@@ -9,10 +9,13 @@ exactly, and verified links are joined into classes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from math import sqrt
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestnorm.llm.hashing import buffers, mix, rolling, slices, word_hashes
@@ -20,6 +23,7 @@ from nestnorm.session import new_run_dir
 
 SHINGLE = 5
 BANDS, ROWS = 30, 6  # a pair of similarity 0.8 shares a band with probability 0.9999
+_SKETCH = -(-BANDS * ROWS // 16)  # 64-bit integers that hold four bits of every signature value
 
 
 def multisets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,17 +84,43 @@ def _band_keys(best: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def _sketches(best: np.ndarray) -> np.ndarray:
+    """Four hashed bits of every signature value, sixteen values in an integer."""
+    bits = np.zeros((len(best), _SKETCH * 16), dtype=np.uint64)
+    bits[:, : best.shape[1]] = mix(np.ascontiguousarray(best).view(np.uint64)) >> np.uint64(60)
+    return np.bitwise_or.reduce(bits.reshape(len(best), _SKETCH, 16) << np.arange(0, 64, 4, dtype=np.uint64), axis=2).view(np.int64)
+
+
+def _may_be_similar(a: str, b: str, least: float) -> Column:
+    """Do two sketches differ in no more values than texts of similarity ``least`` do?
+
+    The bound lies four standard deviations above the expected number, which passes over
+    one such pair in 30,000, fewer than share no band.
+    """
+
+    def differing(k: int) -> Column:
+        x = F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+
+    share = (1 - least) * 15 / 16
+    mean = BANDS * ROWS * share
+    return reduce(add, map(differing, range(_SKETCH))) <= mean + 4 * sqrt(mean * (1 - share))
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = buffers(pa.chunked_array([batch["text"]]))
         for a, b in slices(offsets):
             own = offsets[a : b + 1] - offsets[a]
             row, found, count = multisets(data[offsets[a] : offsets[b]], own)
-            keys = _band_keys(signatures(row, found, count, b - a))
+            best = signatures(row, found, count, b - a)
             total = np.bincount(row, weights=count, minlength=b - a).astype(np.int64)
             filled = np.flatnonzero(total)
-            lists = pa.ListArray.from_arrays(np.arange(len(filled) + 1, dtype=np.int32) * BANDS, keys[filled].ravel())
-            yield pa.record_batch([batch["node"].slice(a, b - a).take(pa.array(filled)), pa.array(total[filled]), lists], names=["node", "n", "bands"])
+            best = best[filled]
+            lists = [pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.ravel()) for x in (_band_keys(best), _sketches(best))]
+            yield pa.record_batch([batch["node"].slice(a, b - a).take(pa.array(filled)), pa.array(total[filled]), *lists], names=["node", "n", "bands", "sketch"])
 
 
 def _similar(least: float):
@@ -143,11 +173,11 @@ def duplicate_texts(docs: DataFrame, text_col: str = "text", least: float = 0.8)
     ``least`` or more are linked, and linked texts share a class, named by its smallest
     digest. In every band bucket all texts are compared with the one that shares most
     buckets; after that only texts still in different classes are compared with each
-    other. Copies of a text count as one.
+    other, where their signatures allow for that similarity. Copies of a text count as one.
     """
     spark, out = docs.sparkSession, new_run_dir(docs.sparkSession, "near_duplicates")
     texts = docs.select(_digest(text_col).alias("node"), F.coalesce(text_col, F.lit("")).alias("text"))
-    texts.mapInArrow(_sign, "node binary, n bigint, bands array<bigint>").write.parquet(f"{out}/signatures")
+    texts.mapInArrow(_sign, "node binary, n bigint, bands array<bigint>, sketch array<bigint>").write.parquet(f"{out}/signatures")
     members = spark.read.parquet(f"{out}/signatures").groupBy("node").agg(F.first("n").alias("n"), F.first("bands").alias("bands"))
     members = members.select("node", "n", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
@@ -174,9 +204,12 @@ def duplicate_texts(docs: DataFrame, text_col: str = "text", least: float = 0.8)
     # Buckets that still hold several classes: compare across these, never within one.
     placed = members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     open_bands = placed.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("band")
-    placed = placed.join(open_bands, "band").select("band", "node", "n", "class")
-    other = placed.select("band", F.col("node").alias("other"), F.col("n").alias("m"), F.col("class").alias("other_class"))
-    rest = placed.join(other, "band").where(f"node < other AND class != other_class AND {near}")
+    sketches = spark.read.parquet(f"{out}/signatures").groupBy("node").agg(F.first("sketch").alias("sketch"))
+    placed = placed.join(open_bands, "band").join(sketches, "node").select("band", "node", "n", "class", "sketch")
+    placed.write.parquet(f"{out}/open")
+    placed = spark.read.parquet(f"{out}/open")
+    other = placed.select("band", F.col("node").alias("other"), F.col("n").alias("m"), F.col("class").alias("other_class"), F.col("sketch").alias("other_sketch"))
+    rest = placed.join(other, "band").where(f"node < other AND class != other_class AND {near}").where(_may_be_similar("sketch", "other_sketch", least))
     rest = rest.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
     return connect(links.union(verify(rest, "more_links")), f"{out}/all_classes")
 
