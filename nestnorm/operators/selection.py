@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from nestnorm.functions.dates import iso_date, quarter_bounds
 from nestnorm.functions.text import contains_ci, normalize_term
-from nestnorm.session import ensure_checkpoint_dir
 
-# Largest watchlist that is inlined into the query plan as literals. A watchlist is a
-# hand-kept configuration table; beyond this size the term match runs as a join.
-MAX_INLINE_TERMS = 2000
+# Joins the values of one child field into a single text per document. A term without the
+# separator that lies in the joined text lies in one of the values.
+SEPARATOR = "\u0001"
 
 
 def in_window(date_col: Column | str, start: str, end: str) -> Column:
@@ -56,112 +55,34 @@ def count_matching(array: str, field: str, term: str, case_sensitive: bool = Fal
     )
 
 
-def watchlist_terms(
-    watchlist: DataFrame, id_col: str = "term_id", term_col: str = "term", limit: int = MAX_INLINE_TERMS
-) -> list[tuple[int, str]] | None:
-    """The usable terms of a watchlist as ``(term_id, trimmed term)``, ordered by id, or
-    None when there are more than ``limit`` of them.
+def match_terms(names: DataFrame, name_col: str, terms: DataFrame, id_col: str = "term_id", term_col: str = "term") -> DataFrame:
+    """Distinct ``(name_col, term_id)`` pairs where the name contains the term.
 
-    Terms are trimmed of leading and trailing white space and empty ones are dropped. At
-    most ``limit + 1`` rows are read to the driver; a longer list is matched with
-    ``term_matches`` through a join instead of being inlined into the plan.
+    Matching is literal and case-insensitive; terms are trimmed, and empty ones match
+    nothing. Every substring of a distinct name that is as long as some term is joined to
+    the terms, so the work never grows with names times terms. Only the distinct lengths
+    of the terms are read to the driver.
     """
-    cleaned = watchlist.select(F.col(id_col).alias("id"), normalize_term(term_col).alias("t")).where(F.length("t") > 0)
-    rows = cleaned.orderBy("id").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [(r["id"], r["t"]) for r in rows]
-
-
-# Joins the values of one child field into a single text per document. The separator
-# cannot occur in a usable term (checked), so a term contained in the joined text is
-# contained in one of the values, and the test needs no per-element lambda.
-SEPARATOR = "\u0001"
-
-
-def joined_lower(array: str, field: str) -> Column:
-    """Lower-cased values of ``field`` across ``array``, joined by ``SEPARATOR`` (nulls skipped)."""
-    return F.lower(F.array_join(F.col(array).getField(field), SEPARATOR))
-
-
-def _check_terms(terms: Sequence[tuple[int, str]]) -> None:
-    bad = [t for _, t in terms if SEPARATOR in t]
-    if bad:
-        raise ValueError(f"terms may not contain the separator character: {bad!r}")
-
-
-def matched_term_ids(array: str, field: str, terms: Sequence[tuple[int, str]]) -> Column:
-    """Ascending distinct ids of the terms that some element's ``field`` contains.
-
-    Matching is literal and case-insensitive (Unicode lower case on both sides).
-    """
-    return text_term_ids(joined_lower(array, field), terms, lowered=True)
-
-
-def any_term(array: str, field: str, terms: Sequence[tuple[int, str]]) -> Column:
-    """True when some element's ``field`` contains any of the terms."""
-    if not terms:
-        return F.lit(False)
-    _check_terms(terms)
-    text = joined_lower(array, field)
-    return F.coalesce(reduce(lambda a, b: a | b, [text.contains(F.lower(F.lit(t))) for _, t in terms]), F.lit(False))
-
-
-def text_term_ids(text: Column, terms: Sequence[tuple[int, str]], lowered: bool = False) -> Column:
-    """Ascending distinct ids of the terms contained in a single text column."""
-    if not terms:
-        return F.array().cast("array<bigint>")
-    _check_terms(terms)
-    low = text if lowered else F.lower(text)
-    hits = [F.when(low.contains(F.lower(F.lit(t))), F.lit(i).cast("bigint")) for i, t in terms]
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*hits))))
+    t = terms.select(F.col(id_col).alias("term_id"), F.lower(normalize_term(term_col)).alias("_t")).where(F.length("_t") > 0)
+    lengths = [r["n"] for r in t.select(F.length("_t").alias("n")).distinct().collect()]
+    distinct_names = names.select(name_col, F.lower(name_col).alias("_low")).where(F.col(name_col).isNotNull()).distinct()
+    sized = distinct_names.select(name_col, "_low", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("_len"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("_low") - F.col("_len") + 1, F.lit(1)))
+    parts = F.array_distinct(F.transform(starts, lambda i: F.substring("_low", i, F.col("_len"))))
+    return sized.select(name_col, F.explode(parts).alias("_t")).join(t, "_t").select(name_col, "term_id").distinct()
 
 
-def match_terms_join(names: DataFrame, name_col: str, terms: DataFrame, id_col: str = "term_id", term_col: str = "term") -> DataFrame:
-    """Exact literal substring matches of many terms against many names, as an equi-join.
+def term_matches(docs: DataFrame, array: str, field: str, watchlist: DataFrame, out_col: str = "matched_terms") -> DataFrame:
+    """The documents where some element's ``field`` contains a watchlist term, plus
+    ``out_col``, the ascending ids of those terms.
 
-    For each term length L, every substring of length L of each distinct lower-cased name
-    is joined to the lower-cased terms of that length. The work grows with the distinct
-    names times the few distinct term lengths, never with names times terms. Returns
-    distinct ``(name_col, term_id)`` pairs, ``name_col`` as given.
-    """
-    t = terms.select(F.col(id_col).alias("term_id"), F.lower(normalize_term(term_col)).alias("_t")).where(F.length("_t") > 0)
-    t = t.withColumn("_len", F.length("_t"))
-    lengths = sorted(r["_len"] for r in t.select("_len").distinct().collect())
-    distinct_names = names.select(name_col).where(F.col(name_col).isNotNull()).distinct()
-    low = F.lower(F.col(name_col))
-    parts = []
-    for n in lengths:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(low) - n + 1, F.lit(1)))
-        subs = F.filter(F.transform(starts, lambda i: F.substring(low, i, n)), lambda x: F.length(x) == n)
-        parts.append(distinct_names.select(name_col, F.explode(F.array_distinct(subs)).alias("_t")).withColumn("_len", F.lit(n)))
-    if not parts:
-        return names.sparkSession.createDataFrame([], f"`{name_col}` string, term_id bigint")
-    grams = reduce(DataFrame.unionByName, parts)
-    return grams.join(t, ["_t", "_len"]).select(name_col, "term_id").distinct()
-
-
-def term_matches(docs: DataFrame, array: str, field: str, watchlist: DataFrame, out_col: str = "matched_terms",
-                 terms: Sequence[tuple[int, str]] | None = None) -> DataFrame:
-    """``docs`` plus ``out_col``: ascending ids of the watchlist terms that some element's
-    ``field`` contains (empty when none).
-
-    With ``terms`` (a checked, inlined list) this is a projection. Otherwise the distinct
-    names are matched by ``match_terms_join`` and the hits are joined back to each row
-    through a row id, so the watchlist never passes through the driver. The rows are
-    checkpointed to the shared checkpoint folder first, which fixes their ids for both
-    sides of that join and cuts the lineage.
+    Each distinct list of names is matched once and joined back to the documents that
+    carry it, whatever the length of the watchlist.
     """
-    if terms is not None:
-        return docs.withColumn(out_col, matched_term_ids(array, field, terms))
-    ensure_checkpoint_dir(docs.sparkSession)
-    with_id = docs.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    names = with_id.select("_rid", F.explode(F.col(array).getField(field)).alias("_name")).where(F.col("_name").isNotNull())
-    names = names.withColumn("_name", F.lower("_name"))
-    pairs = match_terms_join(names.select("_name"), "_name", watchlist)
-    hits = names.join(pairs, "_name").groupBy("_rid").agg(F.array_sort(F.collect_set("term_id")).alias(out_col))
-    joined = with_id.join(hits, "_rid", "left")
-    return joined.withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast("array<bigint>"))).drop("_rid")
+    named = docs.withColumn("_names", F.array_compact(F.col(array).getField(field)))
+    each = named.select("_names").distinct().select("_names", F.explode("_names").alias("_name"))
+    hits = each.join(match_terms(each, "_name", watchlist), "_name").groupBy("_names").agg(F.array_sort(F.collect_set("term_id")).alias(out_col))
+    return named.join(hits, "_names").drop("_names")
 
 
 def select_documents(docs: DataFrame, *predicates: Column) -> DataFrame:

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from nestnorm.operators.normalize import first_child_keys
 from nestnorm.operators.selection import (
-    MAX_INLINE_TERMS,
-    any_term,
     child_contains,
     count_matching,
     in_quarter,
@@ -17,7 +15,6 @@ from nestnorm.operators.selection import (
     select_documents as where_all,
     select_fields as project_fields,
     term_matches,
-    watchlist_terms,
 )
 from nestnorm.patents import PATENT
 from nestnorm.plans.common import docs
@@ -56,46 +53,32 @@ def filter_child_contains(spark: SparkSession, tables: str, term: str = "tri_")
     )
 
 
-def _with_watchlist(spark: SparkSession, tables: str, documents: DataFrame, max_inline_terms: int) -> tuple[DataFrame, bool]:
-    """Documents with ``matched_terms``; the flag says whether the terms were inlined."""
-    watchlist = read_table(spark, tables, "watchlist")
-    terms = watchlist_terms(watchlist, limit=max_inline_terms)
-    return term_matches(documents, "assignees", "assignee_organization", watchlist, terms=terms), terms is not None
+def _watchlisted(spark: SparkSession, tables: str, documents: DataFrame) -> DataFrame:
+    """The documents of watchlist organizations, with ``matched_terms``."""
+    return term_matches(documents, "assignees", "assignee_organization", read_table(spark, tables, "watchlist"))
 
 
-def filter_watchlist(spark: SparkSession, tables: str, max_inline_terms: int = MAX_INLINE_TERMS) -> DataFrame:
+def filter_watchlist(spark: SparkSession, tables: str) -> DataFrame:
     """Documents with an assignee organization containing a watchlist term, and which terms."""
-    matched, _ = _with_watchlist(spark, tables, docs(spark, tables).select(*ROW_ID, "assignees"), max_inline_terms)
-    return matched.where(F.array_size("matched_terms") > 0).select(*ROW_ID, "matched_terms")
+    return _watchlisted(spark, tables, docs(spark, tables).select(*ROW_ID, "assignees")).select(*ROW_ID, "matched_terms")
 
 
-def _watchlisted(spark: SparkSession, tables: str, documents: DataFrame, max_inline_terms: int) -> DataFrame:
-    watchlist = read_table(spark, tables, "watchlist")
-    terms = watchlist_terms(watchlist, limit=max_inline_terms)
-    if terms is not None:
-        return documents.where(any_term("assignees", "assignee_organization", terms))
-    matched = term_matches(documents, "assignees", "assignee_organization", watchlist)
-    return matched.where(F.array_size("matched_terms") > 0).drop("matched_terms")
-
-
-def select_documents(spark: SparkSession, tables: str, day: str = "2019-08-20", max_inline_terms: int = MAX_INLINE_TERMS) -> DataFrame:
+def select_documents(spark: SparkSession, tables: str, day: str = "2019-08-20") -> DataFrame:
     """The documents a quarterly search request selects: issued in the quarter of ``day``
     and assigned to a watchlist organization."""
     in_q, _, _ = in_quarter("patent_date", day)
-    chosen = _watchlisted(spark, tables, docs(spark, tables).where(in_q), max_inline_terms)
+    chosen = _watchlisted(spark, tables, docs(spark, tables).where(in_q))
     return chosen.select("request_id", "page", "position", "patent_number", "patent_date")
 
 
-def watchlist_quarter_patents(
-    spark: SparkSession, tables: str, start: str = "2019-01-01", end: str = "2019-04-01", max_inline_terms: int = MAX_INLINE_TERMS
-) -> DataFrame:
+def watchlist_quarter_patents(spark: SparkSession, tables: str, start: str = "2019-01-01", end: str = "2019-04-01") -> DataFrame:
     """Each watchlist patent of a quarter once, with its first assignee, inventor and class.
 
     A patent received several times is taken from its newest delivery (latest run, then
     highest request, page and position). One aggregation keyed on the patent number.
     """
     dated = where_all(docs(spark, tables), in_window("patent_date", start, end), F.col("patent_number").isNotNull())
-    cand = _watchlisted(spark, tables, dated, max_inline_terms)
+    cand = _watchlisted(spark, tables, dated)
     linked = first_child_keys(cand, PATENT)
     out = ["patent_date", "run_date", "assignee_0_id", "inventor_0_id", "cpc_0_group_id"]
     newest = F.struct("run_date", "request_id", "page", "position", F.struct(*out))

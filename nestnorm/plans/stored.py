@@ -17,7 +17,7 @@ from nestnorm.functions.dates import iso_date, quarter_start
 from nestnorm.functions.numbers import whole_number
 from nestnorm.operators import checks
 from nestnorm.operators.merge import keep_last
-from nestnorm.operators.selection import MAX_INLINE_TERMS, match_terms_join, text_term_ids, watchlist_terms
+from nestnorm.operators.selection import match_terms
 from nestnorm.plans.oracle_sql import TERMS_CTE, iso_date_sql, latest_sql
 from nestnorm.session import new_run_dir
 from nestnorm.sources.tables import read_table, table_path
@@ -140,21 +140,15 @@ def top_assignees_per_year(spark: SparkSession, tables: str, top: int = 10) -> D
     return ranked.select("patent_year", "rank", "assignee_id", "patents")
 
 
-def watchlist_term_counts(spark: SparkSession, tables: str, max_inline_terms: int = MAX_INLINE_TERMS) -> DataFrame:
+def watchlist_term_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Stored patents per watchlist term and issue year, matched on the first assignee's
-    organization. Patents are counted per (assignee, year) before the name lookup, and a
-    watchlist longer than ``max_inline_terms`` is matched through a join."""
+    organization. Patents are counted per (assignee, year) before the name lookup."""
     watchlist = read_table(spark, tables, "watchlist")
     p = _latest_patents(spark, tables, ["assignee_0_id", "patent_year"])
     counts = p.where(F.col("assignee_0_id").isNotNull()).groupBy("assignee_0_id", "patent_year").agg(F.count(F.lit(1)).alias("n"))
     orgs = latest_rows(read_table(spark, tables, "assignee_store"), "id", ["organization"])
     named = counts.join(orgs, counts["assignee_0_id"] == orgs["id"])
-    terms = watchlist_terms(watchlist, limit=max_inline_terms)
-    if terms is not None:
-        hits = named.select("patent_year", "n", F.explode(text_term_ids(F.col("organization"), terms)).alias("term_id"))
-    else:
-        pairs = match_terms_join(named.select("organization"), "organization", watchlist)
-        hits = named.join(pairs, "organization").select("patent_year", "n", "term_id")
+    hits = named.join(match_terms(orgs, "organization", watchlist), "organization")
     per_term = hits.groupBy("term_id", "patent_year").agg(F.sum("n").alias("patents"))
     return per_term.join(watchlist.select("term_id", "term"), "term_id").select("term_id", "term", "patent_year", "patents")
 

@@ -69,12 +69,3 @@ def scratch_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the scratch root for one run of one job."""
     return f"{scratch_root(spark)}/nestnorm/{job}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a folder: the session's checkpoint folder
-    (see ``scratch_root``) is registered with the SparkContext if it is not already."""
-    root = scratch_root(spark)
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(root)
-    return root

@@ -1,22 +1,22 @@
-"""Watchlists beyond the inline limit are matched through a join, with the same results."""
+"""Watchlist matching against brute force; names and terms are made up for the test."""
 
 from __future__ import annotations
 
-import functools
+from nestnorm.operators.selection import term_matches
 
-import pytest
+NAMES = [["Acme_Corp", None, "100% Öl"], ["acme"], [], None, [None], ["x\u0001y", "ACME CORP."], ["acme"], ["Zebra 17"]]
+TERMS = ["  acme ", "_", "%", "ö", "", "  ", None, "\u0001", "corp.", "ACME", "longer than any of the names", *(f"zebra {k}" for k in range(3000))]
 
-from nestnorm.plans import documents, stored
-from tests.compare import assert_same
 
-CASES = [
-    (documents.filter_watchlist, documents.FILTER_WATCHLIST_SQL),
-    (documents.select_documents, documents.SELECT_DOCUMENTS_SQL),
-    (documents.watchlist_quarter_patents, documents.WATCHLIST_QUARTER_PATENTS_SQL),
-    (stored.watchlist_term_counts, stored.WATCHLIST_TERM_COUNTS_SQL),
-]
-
-
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_join_path_matches_reference_sql(spark, tables, job, sql):
-    assert_same(functools.partial(job, max_inline_terms=0)(spark, tables), tables, sql)
+def test_any_terms_and_any_number_of_them(spark):
+    docs = spark.createDataFrame([(k, None if n is None else [(x,) for x in n]) for k, n in enumerate(NAMES)], "id int, owners array<struct<name string>>")
+    want = {}
+    for k, names in enumerate(NAMES):
+        found = [i for i, t in enumerate(TERMS) if t and t.strip(" ") and any(t.strip(" ").lower() in n.lower() for n in names or [] if n)]
+        if found:
+            want[k] = found
+    for terms in (TERMS, TERMS[:11]):
+        watchlist = spark.createDataFrame(list(enumerate(terms)), "term_id bigint, term string")
+        got = {r.id: r.matched_terms for r in term_matches(docs, "owners", "name", watchlist).collect()}
+        assert got == {k: kept for k, v in want.items() if (kept := [i for i in v if i < len(terms)])}
+    assert term_matches(docs, "owners", "name", watchlist.where("false")).count() == 0
