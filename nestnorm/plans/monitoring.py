@@ -109,23 +109,24 @@ def window_volume(spark: SparkSession, tables: str) -> DataFrame:
 def patent_revisions(spark: SparkSession, tables: str) -> DataFrame:
     """Patents received in two or more distinct versions (scalars plus child arrays).
 
-    Versions are compared exactly: rows are first reduced to distinct (patent, version)
-    pairs with partial aggregation, then counted per patent.
+    Versions are compared by a SHA-256 of all their fields, so no abstracts are shuffled:
+    rows are first reduced to distinct (patent, digest) pairs, then counted per patent.
     """
     d = docs(spark, tables).where(F.col("patent_number").isNotNull())
     version = F.struct(*[c for c in PATENT_FIELDS if c != "patent_number"], "assignees", "inventors", "cpcs")
-    per_version = d.groupBy("patent_number", version.alias("v")).agg(
+    digest = F.sha2(F.to_json(version, {"ignoreNullFields": "false"}), 256)
+    per_version = d.groupBy("patent_number", digest.alias("digest")).agg(
+        F.min(F.get(F.col("assignees.assignee_id"), 0)).alias("first_assignee"),
         F.min("run_date").alias("first_run"),
         F.max("run_date").alias("last_run"),
         F.collect_set("window_end").alias("windows"),
     )
-    first_assignee = F.get(F.col("v.assignees.assignee_id"), 0)
     per_patent = per_version.groupBy("patent_number").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("first_run").alias("first_run"),
         F.max("last_run").alias("last_run"),
         F.array_size(F.array_distinct(F.flatten(F.collect_list("windows")))).cast("bigint").alias("windows"),
-        F.count_distinct(F.struct(first_assignee.alias("a"))).alias("assignee_versions"),
+        F.count_distinct(F.struct("first_assignee")).alias("assignee_versions"),
     )
     return per_patent.where(F.col("versions") >= 2).select(
         "patent_number", "versions", "first_run", "last_run", "windows", (F.col("assignee_versions") > 1).alias("assignee_changed")

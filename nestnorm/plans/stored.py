@@ -78,9 +78,16 @@ def keep_last_cpc_store(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- key checks -----------------------------------------------------------------------
 
-def unique_key_check(spark: SparkSession, tables: str) -> DataFrame:
-    """Per stored table, the size of a duplicate non-null key group, or 0."""
-    return _union([checks.unique_key_check(read_table(spark, tables, t), k, t) for t, k in STORE_KEYS.items()])
+def unique_key_check(spark: SparkSession, tables: str, must_pass: bool = False) -> DataFrame:
+    """Per stored table, the size of a duplicate non-null key group, or 0.
+
+    With ``must_pass`` a table that does not pass raises ``CheckFailed``, which stops the
+    load that asked for the check.
+    """
+    report = _union([checks.unique_key_check(read_table(spark, tables, t), k, t) for t, k in STORE_KEYS.items()])
+    if must_pass:
+        checks.require(report)
+    return report
 
 
 def duplicate_keys(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from nestnorm.plans import loading
+from nestnorm.operators.checks import CheckFailed
+from nestnorm.plans import loading, stored
+from nestnorm.plans.loading import StoreLoader
 from tests.compare import assert_same
 
 CASES = [
@@ -52,3 +54,19 @@ def test_landing_load_reports_passing_tables(spark, tables):
     rows = loading.load_landing_batch(spark, tables).collect()
     assert {r["table_name"] for r in rows} == {"patent", "assignee", "inventor", "cpc"}
     assert all(r["passed"] and r["max_duplicates"] == 0 for r in rows)
+
+
+def test_failed_check_leaves_the_published_table(spark, tables):
+    # The stored patents hold duplicate keys; a loader told otherwise does not remove them.
+    loader = StoreLoader.seeded(spark, tables, "failing_load", tables=["patent"])
+    loader.unique.add("patent")
+    before = loader.versions.published_path("patent")
+    batch = loader.current("patent").drop("row_pos", "load_label").limit(1)
+    with pytest.raises(CheckFailed):
+        loader.apply({"patent": batch}, "2018-07-01")
+    assert loader.versions.published_path("patent") == before == loader.heads["patent"]
+
+
+def test_key_check_can_stop_a_load(spark, tables):
+    with pytest.raises(CheckFailed):
+        stored.unique_key_check(spark, tables, must_pass=True)
