@@ -18,7 +18,7 @@ PRIOR = 4 * BUCKETS
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 _PLACE_BITS = 26  # of a word in its text
-_TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
+_TOKEN = r"[\p{L}\p{M}\p{N}]++|[^\s\p{L}\p{M}\p{N}]++"
 
 
 def _base_columns(text: Column) -> dict[str, Column]:
