@@ -23,7 +23,7 @@ from nestnorm.session import new_run_dir
 
 SHINGLE = 5
 BANDS, ROWS = 30, 6  # a pair of similarity 0.8 shares a band with probability 0.9999
-_SKETCH = -(-BANDS * ROWS // 16)  # 64-bit integers that hold four bits of every signature value
+SKETCH = 16  # 64-bit integers that hold one bit of every value of a longer signature
 
 
 def multisets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,7 +62,7 @@ def signatures(row: np.ndarray, found: np.ndarray, count: np.ndarray, n_rows: in
     width = np.maximum(low, 1)
     doc, room = row[item], count[item] - low
     state = mix(found[item] + level.astype(np.uint64) * np.uint64(0x632BE59BD9B4E019))
-    time, best = np.zeros(len(item)), np.full(n_rows * size, np.inf)
+    time, best, step = np.zeros(len(item)), np.full(n_rows * size, np.inf), 0
     while len(doc):
         state = mix(state + np.uint64(0x9E3779B97F4A7C15))
         time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53) / width
@@ -71,6 +71,9 @@ def signatures(row: np.ndarray, found: np.ndarray, count: np.ndarray, n_rows: in
         at = doc * size + ((other & np.uint64(0xFFFFFFFF)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
         held = place < room
         np.minimum.at(best, at[held], time[held])
+        step += 1
+        if step > 16 and step % 16:
+            continue  # few processes are left; looking for ended ones would cost more than their points
         going = time < best.reshape(n_rows, size).max(axis=1)[doc]
         doc, state, time, width, room = doc[going], state[going], time[going], width[going], room[going]
     return best.reshape(n_rows, size)
@@ -84,29 +87,26 @@ def _band_keys(best: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _sketches(best: np.ndarray) -> np.ndarray:
-    """Four hashed bits of every signature value, sixteen values in an integer."""
-    bits = np.zeros((len(best), _SKETCH * 16), dtype=np.uint64)
-    bits[:, : best.shape[1]] = mix(np.ascontiguousarray(best).view(np.uint64)) >> np.uint64(60)
-    return np.bitwise_or.reduce(bits.reshape(len(best), _SKETCH, 16) << np.arange(0, 64, 4, dtype=np.uint64), axis=2).view(np.int64)
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One hashed bit of every value of a long signature, as columns s0, s1 and so on."""
+    for batch in batches:
+        data, offsets = buffers(pa.chunked_array([batch["text"]]))
+        for a, b in slices(offsets):
+            row, found, count = multisets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+            best = signatures(row, found, count, b - a, SKETCH * 64)
+            bits = np.packbits((mix(best.view(np.uint64)) >> np.uint64(63)).astype(np.uint8), axis=1).view(np.int64)
+            yield pa.record_batch([batch["node"].slice(a, b - a), *map(pa.array, bits.T.copy())], names=["node", *(f"s{k}" for k in range(SKETCH))])
 
 
-def _may_be_similar(a: str, b: str, least: float) -> Column:
-    """Do two sketches differ in no more values than texts of similarity ``least`` do?
+def _may_be_similar(least: float) -> Column:
+    """Do the sketches s and t differ in no more bits than texts of similarity ``least`` do?
 
     The bound lies four standard deviations above the expected number, which passes over
     one such pair in 30,000, fewer than share no band.
     """
-
-    def differing(k: int) -> Column:
-        x = F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
-
-    share = (1 - least) * 15 / 16
-    mean = BANDS * ROWS * share
-    return reduce(add, map(differing, range(_SKETCH))) <= mean + 4 * sqrt(mean * (1 - share))
+    share, size = (1 - least) / 2, SKETCH * 64
+    differing = reduce(add, (F.bit_count(F.col(f"s{k}").bitwiseXOR(F.col(f"t{k}"))) for k in range(SKETCH)))
+    return differing <= int(size * share + 4 * sqrt(size * share * (1 - share)))
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,8 +119,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.bincount(row, weights=count, minlength=b - a).astype(np.int64)
             filled = np.flatnonzero(total)
             best = best[filled]
-            lists = [pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.ravel()) for x in (_band_keys(best), _sketches(best))]
-            yield pa.record_batch([batch["node"].slice(a, b - a).take(pa.array(filled)), pa.array(total[filled]), *lists], names=["node", "n", "bands", "sketch"])
+            bands = pa.ListArray.from_arrays(np.arange(len(best) + 1, dtype=np.int32) * BANDS, _band_keys(best).ravel())
+            yield pa.record_batch([batch["node"].slice(a, b - a).take(pa.array(filled)), pa.array(total[filled]), bands], names=["node", "n", "bands"])
 
 
 def _similar(least: float):
@@ -177,7 +177,7 @@ def duplicate_texts(docs: DataFrame, text_col: str = "text", least: float = 0.8)
     """
     spark, out = docs.sparkSession, new_run_dir(docs.sparkSession, "near_duplicates")
     texts = docs.select(_digest(text_col).alias("node"), F.coalesce(text_col, F.lit("")).alias("text"))
-    texts.mapInArrow(_sign, "node binary, n bigint, bands array<bigint>, sketch array<bigint>").write.parquet(f"{out}/signatures")
+    texts.mapInArrow(_sign, "node binary, n bigint, bands array<bigint>").write.parquet(f"{out}/signatures")
     members = spark.read.parquet(f"{out}/signatures").groupBy("node").agg(F.first("n").alias("n"), F.first("bands").alias("bands"))
     members = members.select("node", "n", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
@@ -204,13 +204,18 @@ def duplicate_texts(docs: DataFrame, text_col: str = "text", least: float = 0.8)
     # Buckets that still hold several classes: compare across these, never within one.
     placed = members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     open_bands = placed.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("band")
-    sketches = spark.read.parquet(f"{out}/signatures").groupBy("node").agg(F.first("sketch").alias("sketch"))
-    placed = placed.join(open_bands, "band").join(sketches, "node").select("band", "node", "n", "class", "sketch")
-    placed.write.parquet(f"{out}/open")
+    placed.join(open_bands, "band").write.parquet(f"{out}/open")
     placed = spark.read.parquet(f"{out}/open")
-    other = placed.select("band", F.col("node").alias("other"), F.col("n").alias("m"), F.col("class").alias("other_class"), F.col("sketch").alias("other_sketch"))
-    rest = placed.join(other, "band").where(f"node < other AND class != other_class AND {near}").where(_may_be_similar("sketch", "other_sketch", least))
-    rest = rest.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+    sketched = full.join(placed.select("node").distinct(), "node", "left_semi").select("node", "text")
+    sketched = sketched.mapInArrow(_sketch, ", ".join(["node binary", *(f"s{k} bigint" for k in range(SKETCH))]))
+    bands = spark.read.parquet(f"{out}/signatures").groupBy("node").agg(F.first("bands").alias("bands"))
+    placed.join(sketched.join(bands, "node"), "node").write.parquet(f"{out}/sketched")
+    one = spark.read.parquet(f"{out}/sketched").select("band", "node", "n", "class", "bands", *(f"s{k}" for k in range(SKETCH)))
+    two = one.toDF("other_band", "other", "m", "other_class", "other_bands", *(f"t{k}" for k in range(SKETCH)))
+    # Cheap conditions first. Texts that share several buckets meet in the first of them only.
+    across = F.expr(f"band = other_band AND node < other AND class != other_class AND {near}")
+    rest = one.join(two, across & _may_be_similar(least) & F.expr("band = array_min(array_intersect(bands, other_bands))"))
+    rest = rest.select(F.col("node").alias("a"), F.col("other").alias("b")).join(pairs, ["a", "b"], "left_anti")
     return connect(links.union(verify(rest, "more_links")), f"{out}/all_classes")
 
 
