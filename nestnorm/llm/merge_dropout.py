@@ -25,6 +25,8 @@ _SPACE = "▁"  # stands for a space in pieces
 # No piece joins characters across these cuts. A literal U+2581 stands alone, as bytes.
 _SPLIT = re.compile(f" *[^ \n{_SPACE}]+| +|\n|{_SPACE}").findall
 _MASK = (1 << 64) - 1
+_LOCKSTEP = 64  # longest word whose agenda is an array row
+_NEVER = np.iinfo(np.int64).max
 
 
 class Pieces:
@@ -49,6 +51,15 @@ class Pieces:
         for piece, i in self.ids.items():
             self.text[i] = piece.replace(_SPACE, " ").encode()
         self._max, self._known = max_words, {}
+        self._letter = np.full(0x110000, -1, dtype=np.int64)
+        for piece in (p for p in self.ids if len(p) == 1):
+            self._letter[ord(piece)] = self.ids[piece]
+        self._order = np.zeros(sp.vocab_size(), dtype=np.int64)
+        self._order[list(self.ids.values())] = np.unique(list(self.rank.values()), return_inverse=True)[1]
+        joined = {(left << 32) + right: i for p, i in self.ids.items() for k in range(1, len(p)) if (left := self.ids.get(p[:k])) is not None and (right := self.ids.get(p[k:])) is not None}
+        self._pairs = np.array(sorted(joined), dtype=np.int64)
+        self._joined = np.array([*map(joined.get, self._pairs.tolist()), -1])
+        self._pairs = np.append(self._pairs, _NEVER)
 
     def segment(self, word: str, key: int, dropout: float) -> list[int]:
         """Piece ids of one word; ``key`` decides which merges are skipped."""
@@ -80,29 +91,93 @@ class Pieces:
             a = end[a]
         return out
 
-    def encode(self, text: str, seed: int, dropout: float, variants: int) -> bytes:
-        """Ids of a text, as little-endian 32-bit integers.
+    def _join(self, left: np.ndarray, right: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece that each two pieces make, and its place on the agenda."""
+        pair = (left << 32) + right
+        at = np.searchsorted(self._pairs, pair)
+        piece = np.where(self._pairs[at] == pair, self._joined[at], -1)
+        return piece, np.where(piece >= 0, self._order[piece] * _LOCKSTEP + start, _NEVER)
+
+    def _segment_rows(self, words: list[str], size: int, key: int, dropout: float) -> list[bytes]:
+        """``segment`` for words of at most ``size`` characters, one agenda step of all at a time."""
+        length = np.array([len(w) for w in words])
+        letters = np.frombuffer("".join(w.replace(" ", _SPACE).ljust(size, "\0") for w in words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        piece, place = self._letter[letters], np.tile(np.arange(size), len(words))
+        held = place < np.repeat(length, size)
+        usual = ((piece >= 0) | ~held).reshape(-1, size).all(axis=1)
+        after, before = place + 1, place - 1
+        joined, agenda = np.full(len(piece), -1), np.full(len(piece), _NEVER)
+        two = np.flatnonzero(held[:-1] & held[1:] & (place[1:] > 0))
+        joined[two], agenda[two] = self._join(piece[two], piece[two + 1], place[two])
+        state = np.array([crc32(w.replace(" ", _SPACE).encode("utf-8", "surrogatepass"), key & 0xFFFFFFFF) for w in words], dtype=np.uint64)
+        limit, live = np.uint64(int(dropout * (1 << 32))), np.flatnonzero(usual)
+        while len(live):
+            a = agenda.reshape(-1, size)[live].argmin(axis=1)
+            going = agenda[live * size + a] < _NEVER
+            live, a = live[going], a[going]
+            row = live * size
+            b = after[row + a]
+            c = after[row + b]
+            chance = (state[live] + a.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + c.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)) * np.uint64(0xD6E8FEB86659FD93)
+            agenda[row + a] = _NEVER
+            merged = chance >> np.uint64(32) >= limit
+            row, a, b, c, n = row[merged], a[merged], b[merged], c[merged], length[live[merged]]
+            piece[row + a], after[row + a] = joined[row + a], c
+            agenda[row + b], held[row + b] = _NEVER, False
+            more = c < n
+            x, y = (row + a)[more], (row + c)[more]
+            before[y] = a[more]
+            joined[x], agenda[x] = self._join(piece[x], piece[y], a[more])
+            more = a > 0
+            y = (row + a)[more]
+            x = row[more] + before[y]
+            joined[x], agenda[x] = self._join(piece[x], piece[y], before[y])
+        ids, ends = piece[held].astype("<i4").tobytes(), np.cumsum(held.reshape(-1, size).sum(axis=1)) * 4
+        found = [ids[x:y] for x, y in zip([0, *ends.tolist()], ends.tolist())]
+        for k in np.flatnonzero(~usual).tolist():
+            found[k] = self._segment_one(words[k], key, dropout)
+        return found
+
+    def _segment_one(self, word: str, key: int, dropout: float) -> bytes:
+        ids = self.segment(word, key, dropout)
+        return pack(f"<{len(ids)}i", *ids)
+
+    def segment_all(self, words: list[str], key: int, dropout: float) -> dict[str, bytes]:
+        """The ids of many different words, as ``segment`` finds them."""
+        words, found, at = sorted(words, key=len), {}, 0
+        while at < len(words) and len(words[at]) <= _LOCKSTEP:
+            part = words[at : at + 4096]
+            part = [w for w in part if len(w) <= min(_LOCKSTEP, len(part[0]) + 4)]
+            found.update(zip(part, self._segment_rows(part, len(part[-1]), key, dropout)))
+            at += len(part)
+        found.update((w, self._segment_one(w, key, dropout)) for w in words[at:])
+        if _SPACE in found:
+            found[_SPACE] = self._segment_one(_SPACE, key, dropout)
+        return found
+
+    def encode(self, texts: list[str], seed: int, dropout: float, variants: int) -> list[bytes]:
+        """Ids of every text, as little-endian 32-bit integers.
 
         Occurrences of a word take turns through ``variants`` keys, from one that depends
         on the text.
         """
-        if not text:
-            return b""
-        words, first = _SPLIT(" " + text), crc32(text.encode("utf-8", "replace"), seed & 0xFFFFFFFF)
         variants = variants if dropout else 1
-        out = [b""] * len(words)
+        split = [_SPLIT(" " + t) if t else [] for t in texts]
+        first = [crc32(t.encode("utf-8", "replace"), seed & 0xFFFFFFFF) for t in texts]
+        out = [[b""] * len(words) for words in split]
         for k in range(variants):
-            key = seed * variants + (first + k) % variants
-            known, own = self._known.setdefault((key, dropout), {}), words[k::variants]
-            missing = set(own).difference(known)
+            turns = [slice((k - f) % variants, None, variants) for f in first]
+            own = [words[turn] for words, turn in zip(split, turns)]
+            key = seed * variants + k
+            known, needed = self._known.setdefault((key, dropout), {}), set().union(*own)
+            missing = needed.difference(known)
             if len(known) + len(missing) > self._max:
                 known.clear()
-                missing = set(own)
-            for word in missing:
-                ids = self.segment(word, key, dropout)
-                known[word] = pack(f"<{len(ids)}i", *ids)
-            out[k::variants] = map(known.__getitem__, own)
-        return b"".join(out)
+                missing = needed
+            known.update(self.segment_all(list(missing), key, dropout))
+            for ids, words, turn in zip(out, own, turns):
+                ids[turn] = map(known.__getitem__, words)
+        return [b"".join(ids) for ids in out]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -124,7 +199,7 @@ def encode_with_dropout(docs: DataFrame, model: str, seed: int = 1, dropout: flo
         for batch in batches:
             at = 0
             for texts in runs(batch["text"].to_pylist()):
-                found = [pieces(model).encode(t, seed, dropout, variants) for t in texts]
+                found = pieces(model).encode(texts, seed, dropout, variants)
                 offsets = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), np.int32))
                 yield pa.record_batch([batch["doc_id"].slice(at, len(texts)), ids], names=["doc_id", "ids"])

@@ -83,11 +83,19 @@ def test_no_dropout_is_the_models_own_segmentation(texts, tokenizers):
     model = os.path.join(tokenizers, "piece_bpe_32k.model")
     own, pieces = SentencePieceProcessor(model_file=model), Pieces(model)
     plain = [t or "" for _, t, _ in texts] + ODD
-    for text in plain:
-        assert np.frombuffer(pieces.encode(text, 1, 0.0, 4), np.int32).tolist() == own.encode(text)
-    text = plain[0]
+    for text, ids in zip(plain, pieces.encode(plain, 1, 0.0, 4), strict=True):
+        assert np.frombuffer(ids, np.int32).tolist() == own.encode(text)
+    text = plain[:1]
     assert pieces.encode(text, 1, 0.3, 4) == pieces.encode(text, 1, 0.3, 4) != pieces.encode(text, 2, 0.3, 4)
-    assert pieces.decode(np.frombuffer(pieces.encode("a ▁b", 1, 0.3, 4), np.int32).tolist()) == "a ▁b"
+    assert pieces.decode(np.frombuffer(pieces.encode(["a ▁b"], 1, 0.3, 4)[0], np.int32).tolist()) == "a ▁b"
+
+
+def test_words_segmented_together_are_segmented_as_alone(texts, tokenizers):
+    pieces = Pieces(os.path.join(tokenizers, "piece_bpe_32k.model"))
+    words = {f" {w}" for _, t, _ in texts for w in (t or "").split()} | {"▁", " ", "    ", "\n", " a\0b", " 日本語", " " + "ab" * 60}
+    for dropout in (0.0, 0.1, 0.6, 1.0):
+        found = pieces.segment_all(list(words), 3, dropout)
+        assert {w: np.frombuffer(x, np.int32).tolist() for w, x in found.items()} == {w: pieces.segment(w, 3, dropout) for w in words}
 
 
 def test_archives_round_trip(spark, tmp_path):
