@@ -23,7 +23,7 @@ from nestnorm.session import new_run_dir
 
 SHINGLE = 5
 BANDS, ROWS = 30, 6  # a pair of similarity 0.8 shares a band with probability 0.9999
-SKETCH = 16  # 64-bit integers that hold one bit of every value of a longer signature
+SKETCH = 24  # 64-bit integers that hold one bit of every value of a longer signature
 
 
 def multisets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
