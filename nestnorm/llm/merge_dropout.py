@@ -1,38 +1,55 @@
 """SentencePiece BPE encoding with merge dropout, and decoding.
 
 Merging works on an agenda of adjacent pairs, best score first. Each candidate is skipped
-with a given probability, decided by a keyed hash, so a text has many segmentations, the
-same key always gives the same one, and all of them decode to the text itself.
+with a given probability. A hash of the seed, the text and the place of the word decides,
+so every occurrence of a word is drawn anew, the same seed always gives a text the same
+segmentation, and all of them decode to the text itself.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from struct import pack
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nestnorm.llm.hashing import mix
 from nestnorm.llm.tokens import runs
 
 _SPACE = "▁"  # stands for a space in pieces
 # No piece joins characters across these cuts. A literal U+2581 stands alone, as bytes.
 _SPLIT = re.compile(f" *[^ \n{_SPACE}]+| +|\n|{_SPACE}").findall
-_MASK = (1 << 64) - 1
-_LOCKSTEP = 64  # longest word whose agenda is an array row
+# Longest word whose agenda is an array row. Its n - 1 first pairs and at most two new ones
+# for each merge take fewer than 64 steps, so a 64-bit integer can tell which are skipped.
+_LOCKSTEP = 22
 _NEVER = np.iinfo(np.int64).max
+_STRIDE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _merges_before_skip(state: np.ndarray, k: int | np.ndarray, dropout: float) -> np.ndarray:
+    """How many steps go by between the skipped steps ``k`` - 1 and ``k`` of an occurrence."""
+    chance = ((mix(state + np.asarray(k + 1, np.uint64) * _STRIDE) >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
+    return np.minimum(np.log(chance) / (math.log1p(-dropout) if dropout < 1 else -math.inf), 1e9).astype(np.int64)
 
 
 class Pieces:
-    """A BPE model's pieces, with the segmentations of words met so far."""
+    """A BPE model's pieces, with the segmentations of words met so far.
 
-    def __init__(self, model: str, max_words: int = 150_000):
+    A segmentation follows from the word and the agenda steps that were skipped. Known ones
+    are numbered: ``_whole`` finds that of a word without skipped steps, ``_after`` the one
+    that comes of a known one by skipping a further step.
+    """
+
+    def __init__(self, model: str, max_known: int = 600_000):
         from sentencepiece import SentencePieceProcessor
 
         sp = SentencePieceProcessor(model_file=model)
@@ -50,7 +67,8 @@ class Pieces:
                 self.text[i], self.bytes[value] = bytes([value]), i
         for piece, i in self.ids.items():
             self.text[i] = piece.replace(_SPACE, " ").encode()
-        self._max, self._known = max_words, {}
+        self._max = max_known
+        self._forget()
         self._letter = np.full(0x110000, -1, dtype=np.int64)
         for piece in (p for p in self.ids if len(p) == 1):
             self._letter[ord(piece)] = self.ids[piece]
@@ -61,13 +79,17 @@ class Pieces:
         self._joined = np.array([*map(joined.get, self._pairs.tolist()), -1])
         self._pairs = np.append(self._pairs, _NEVER)
 
-    def segment(self, word: str, key: int, dropout: float) -> list[int]:
-        """Piece ids of one word; ``key`` decides which merges are skipped."""
+    def _forget(self) -> None:
+        self._whole, self._after = {"": 0}, {}
+        self._words, self._ids = [""], [b""]
+        self._steps, self._skipped = np.zeros(1, np.int64), np.zeros(1, np.uint64)
+
+    def segment(self, word: str, skipped: Container[int] = ()) -> tuple[list[int], int]:
+        """Piece ids of one word without the merges of the ``skipped`` steps, and the number of steps."""
         if word == _SPACE:
-            return [self.bytes[b] for b in word.encode()]
+            return [self.bytes[b] for b in word.encode()], 0
         word = word.replace(" ", _SPACE)
-        n, rank, limit = len(word), self.rank, int(dropout * (1 << 32))
-        state = crc32(word.encode("utf-8", "surrogatepass"), key & 0xFFFFFFFF)
+        n, rank, step = len(word), self.rank, -1
         end, before = list(range(1, n + 1)), list(range(-1, n - 1))  # of the symbol that starts at a place
         agenda = [(rank[p], i, i + 1, i + 2) for i in range(n - 1) if (p := word[i : i + 2]) in rank]
         heapify(agenda)
@@ -75,7 +97,8 @@ class Pieces:
             _, a, b, c = heappop(agenda)
             if end[a] != b or end[b] != c:
                 continue  # one of the two has been merged since
-            if limit and (((state + a * 0x9E3779B97F4A7C15 + c * 0xC2B2AE3D27D4EB4F) & _MASK) * 0xD6E8FEB86659FD93 & _MASK) >> 32 < limit:
+            step += 1
+            if step in skipped:
                 continue
             end[a], end[b] = c, 0
             if c < n:
@@ -89,7 +112,7 @@ class Pieces:
             found = self.ids.get(word[a : end[a]])
             out += [found] if found is not None else [self.bytes[b] for b in word[a : end[a]].encode("utf-8", "replace")]
             a = end[a]
-        return out
+        return out, step + 1
 
     def _join(self, left: np.ndarray, right: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The piece that each two pieces make, and its place on the agenda."""
@@ -98,7 +121,7 @@ class Pieces:
         piece = np.where(self._pairs[at] == pair, self._joined[at], -1)
         return piece, np.where(piece >= 0, self._order[piece] * _LOCKSTEP + start, _NEVER)
 
-    def _segment_rows(self, words: list[str], size: int, key: int, dropout: float) -> list[bytes]:
+    def _segment_rows(self, words: list[str], size: int, skipped: np.ndarray) -> tuple[list[bytes], np.ndarray]:
         """``segment`` for words of at most ``size`` characters, one agenda step of all at a time."""
         length = np.array([len(w) for w in words])
         letters = np.frombuffer("".join(w.replace(" ", _SPACE).ljust(size, "\0") for w in words).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -109,8 +132,7 @@ class Pieces:
         joined, agenda = np.full(len(piece), -1), np.full(len(piece), _NEVER)
         two = np.flatnonzero(held[:-1] & held[1:] & (place[1:] > 0))
         joined[two], agenda[two] = self._join(piece[two], piece[two + 1], place[two])
-        state = np.array([crc32(w.replace(" ", _SPACE).encode("utf-8", "surrogatepass"), key & 0xFFFFFFFF) for w in words], dtype=np.uint64)
-        limit, live = np.uint64(int(dropout * (1 << 32))), np.flatnonzero(usual)
+        steps, live = np.zeros(len(words), np.int64), np.flatnonzero(usual)
         while len(live):
             a = agenda.reshape(-1, size)[live].argmin(axis=1)
             going = agenda[live * size + a] < _NEVER
@@ -118,9 +140,9 @@ class Pieces:
             row = live * size
             b = after[row + a]
             c = after[row + b]
-            chance = (state[live] + a.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + c.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)) * np.uint64(0xD6E8FEB86659FD93)
             agenda[row + a] = _NEVER
-            merged = chance >> np.uint64(32) >= limit
+            merged = skipped[live] >> steps[live].astype(np.uint64) & np.uint64(1) == 0
+            steps[live] += 1
             row, a, b, c, n = row[merged], a[merged], b[merged], c[merged], length[live[merged]]
             piece[row + a], after[row + a] = joined[row + a], c
             agenda[row + b], held[row + b] = _NEVER, False
@@ -135,49 +157,74 @@ class Pieces:
         ids, ends = piece[held].astype("<i4").tobytes(), np.cumsum(held.reshape(-1, size).sum(axis=1)) * 4
         found = [ids[x:y] for x, y in zip([0, *ends.tolist()], ends.tolist())]
         for k in np.flatnonzero(~usual).tolist():
-            found[k] = self._segment_one(words[k], key, dropout)
-        return found
-
-    def _segment_one(self, word: str, key: int, dropout: float) -> bytes:
-        ids = self.segment(word, key, dropout)
-        return pack(f"<{len(ids)}i", *ids)
-
-    def segment_all(self, words: list[str], key: int, dropout: float) -> dict[str, bytes]:
-        """The ids of many different words, as ``segment`` finds them."""
-        words, found, at = sorted(words, key=len), {}, 0
-        while at < len(words) and len(words[at]) <= _LOCKSTEP:
-            part = words[at : at + 4096]
-            part = [w for w in part if len(w) <= min(_LOCKSTEP, len(part[0]) + 4)]
-            found.update(zip(part, self._segment_rows(part, len(part[-1]), key, dropout)))
+            found[k], steps[k] = self._segment_one(words[k], int(skipped[k]))
+        return found, steps
+
+    def _segment_one(self, word: str, skipped: int) -> tuple[bytes, int]:
+        ids, steps = self.segment(word, {k for k in range(64) if skipped >> k & 1})
+        return pack(f"<{len(ids)}i", *ids), steps
+
+    def segment_all(self, words: list[str], skipped: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """Ids and steps of many words, as ``segment`` finds them; bits of ``skipped`` stand for steps."""
+        order = sorted(range(len(words)), key=lambda k: len(words[k]))
+        found, steps, at = [b""] * len(words), np.zeros(len(words), np.int64), 0
+        while at < len(order) and len(words[order[at]]) <= _LOCKSTEP:
+            longest = min(_LOCKSTEP, len(words[order[at]]) + 4)
+            part = [k for k in order[at : at + 4096] if len(words[k]) <= longest]
+            ids, steps[part] = self._segment_rows([words[k] for k in part], len(words[part[-1]]), skipped[part])
+            for k, x in zip(part, ids):
+                found[k] = x
             at += len(part)
-        found.update((w, self._segment_one(w, key, dropout)) for w in words[at:])
-        if _SPACE in found:
-            found[_SPACE] = self._segment_one(_SPACE, key, dropout)
-        return found
-
-    def encode(self, texts: list[str], seed: int, dropout: float, variants: int) -> list[bytes]:
-        """Ids of every text, as little-endian 32-bit integers.
-
-        Occurrences of a word take turns through ``variants`` keys, from one that depends
-        on the text.
-        """
-        variants = variants if dropout else 1
+        for k in order[at:]:
+            found[k], steps[k] = self._segment_one(words[k], int(skipped[k]))
+        for k in (k for k, w in enumerate(words) if w == _SPACE):
+            found[k], steps[k] = self._segment_one(_SPACE, 0)
+        return found, steps
+
+    def _learn(self, table: dict, keys: list, words: list[str], skipped: np.ndarray) -> None:
+        found, steps = self.segment_all(words, skipped)
+        table.update(zip(keys, range(len(self._ids), len(self._ids) + len(keys))))
+        self._words += words
+        self._ids += found
+        self._steps, self._skipped = np.append(self._steps, steps), np.append(self._skipped, skipped)
+
+    def _skip(self, known: np.ndarray, state: np.ndarray, dropout: float) -> None:
+        """Replace segmentations without skipped steps by those that each occurrence draws."""
+        rows, step, k = np.arange(len(known)), np.full(len(known), -1), 0
+        while len(rows):
+            step = step + 1 + _merges_before_skip(state, k, dropout)
+            held = step < self._steps[known[rows]]
+            rows, state, step, k = rows[held], state[held], step[held], k + 1
+            keys, back = np.unique(known[rows] * 64 + step, return_inverse=True)
+            new = np.array([x for x in keys.tolist() if x not in self._after], dtype=np.int64)
+            before = new >> 6
+            self._learn(self._after, new.tolist(), [self._words[x] for x in before.tolist()], self._skipped[before] | np.uint64(1) << (new & 63).astype(np.uint64))
+            known[rows] = np.array([self._after[x] for x in keys.tolist()], dtype=np.int64)[back]
+
+    def encode(self, texts: list[str], seed: int, dropout: float) -> list[bytes]:
+        """Ids of every text, as little-endian 32-bit integers."""
+        if len(self._ids) > self._max:
+            self._forget()
         split = [_SPLIT(" " + t) if t else [] for t in texts]
-        first = [crc32(t.encode("utf-8", "replace"), seed & 0xFFFFFFFF) for t in texts]
-        out = [[b""] * len(words) for words in split]
-        for k in range(variants):
-            turns = [slice((k - f) % variants, None, variants) for f in first]
-            own = [words[turn] for words, turn in zip(split, turns)]
-            key = seed * variants + k
-            known, needed = self._known.setdefault((key, dropout), {}), set().union(*own)
-            missing = needed.difference(known)
-            if len(known) + len(missing) > self._max:
-                known.clear()
-                missing = needed
-            known.update(self.segment_all(list(missing), key, dropout))
-            for ids, words, turn in zip(out, own, turns):
-                ids[turn] = map(known.__getitem__, words)
-        return [b"".join(ids) for ids in out]
+        words, ends = list(chain.from_iterable(split)), np.cumsum([0, *map(len, split)])
+        # Long words hardly ever repeat a segmentation, so theirs are not kept.
+        long = {k: w for k, w in enumerate(words) if len(w) > _LOCKSTEP} if dropout else {}
+        for k in long:
+            words[k] = ""
+        new = list(set(words).difference(self._whole))
+        self._learn(self._whole, new, new, np.zeros(len(new), np.uint64))
+        known = np.fromiter(map(self._whole.__getitem__, words), np.int64, len(words))
+        if dropout:
+            key = str(seed).encode()
+            text = np.array([int.from_bytes(blake2b(t.encode("utf-8", "replace"), digest_size=8, key=key).digest()) for t in texts], dtype=np.uint64)
+            place = np.arange(len(words)) - np.repeat(ends[:-1], np.diff(ends))
+            state = mix(np.repeat(text, np.diff(ends)) + place.astype(np.uint64) * _STRIDE)
+            self._skip(known, state, dropout)
+        ids = list(map(self._ids.__getitem__, known.tolist()))
+        for k, word in long.items():
+            skipped = np.cumsum(1 + _merges_before_skip(state[k], np.arange(3 * len(word)), dropout)) - 1
+            ids[k] = np.array(self.segment(word, set(skipped.tolist()))[0], "<i4").tobytes()
+        return [b"".join(ids[a:b]) for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -189,7 +236,7 @@ def pieces(model: str) -> Pieces:
     return Pieces(model)
 
 
-def encode_with_dropout(docs: DataFrame, model: str, seed: int = 1, dropout: float = 0.1, variants: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_with_dropout(docs: DataFrame, model: str, seed: int = 1, dropout: float = 0.1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Whole texts as piece ids (doc_id, ids); null and empty texts have none.
 
     ``dropout`` 0 gives the model's own segmentation. Other columns are left out.
@@ -199,7 +246,7 @@ def encode_with_dropout(docs: DataFrame, model: str, seed: int = 1, dropout: flo
         for batch in batches:
             at = 0
             for texts in runs(batch["text"].to_pylist()):
-                found = pieces(model).encode(texts, seed, dropout, variants)
+                found = pieces(model).encode(texts, seed, dropout)
                 offsets = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), np.int32))
                 yield pa.record_batch([batch["doc_id"].slice(at, len(texts)), ids], names=["doc_id", "ids"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -83,19 +84,37 @@ def test_no_dropout_is_the_models_own_segmentation(texts, tokenizers):
     model = os.path.join(tokenizers, "piece_bpe_32k.model")
     own, pieces = SentencePieceProcessor(model_file=model), Pieces(model)
     plain = [t or "" for _, t, _ in texts] + ODD
-    for text, ids in zip(plain, pieces.encode(plain, 1, 0.0, 4), strict=True):
+    for text, ids in zip(plain, pieces.encode(plain, 1, 0.0), strict=True):
         assert np.frombuffer(ids, np.int32).tolist() == own.encode(text)
     text = plain[:1]
-    assert pieces.encode(text, 1, 0.3, 4) == pieces.encode(text, 1, 0.3, 4) != pieces.encode(text, 2, 0.3, 4)
-    assert pieces.decode(np.frombuffer(pieces.encode(["a ▁b"], 1, 0.3, 4)[0], np.int32).tolist()) == "a ▁b"
+    assert pieces.encode(text, 1, 0.3) == pieces.encode(text, 1, 0.3) != pieces.encode(text, 2, 0.3)
+    assert pieces.decode(np.frombuffer(pieces.encode(["a ▁b"], 1, 0.3)[0], np.int32).tolist()) == "a ▁b"
 
 
 def test_words_segmented_together_are_segmented_as_alone(texts, tokenizers):
     pieces = Pieces(os.path.join(tokenizers, "piece_bpe_32k.model"))
     words = {f" {w}" for _, t, _ in texts for w in (t or "").split()} | {"▁", " ", "    ", "\n", " a\0b", " 日本語", " " + "ab" * 60}
+    rng = random.Random(3)
     for dropout in (0.0, 0.1, 0.6, 1.0):
-        found = pieces.segment_all(list(words), 3, dropout)
-        assert {w: np.frombuffer(x, np.int32).tolist() for w, x in found.items()} == {w: pieces.segment(w, 3, dropout) for w in words}
+        skipped = [{k for k in range(64) if rng.random() < dropout} for _ in words]
+        found, steps = pieces.segment_all(list(words), np.array([sum(1 << k for k in s) for s in skipped], np.uint64))
+        assert [(np.frombuffer(x, np.int32).tolist(), n) for x, n in zip(found, steps)] == [pieces.segment(w, s) for w, s in zip(words, skipped)]
+
+
+def test_every_occurrence_of_a_word_is_drawn_anew(tokenizers):
+    pieces = Pieces(os.path.join(tokenizers, "piece_bpe_32k.model"))
+    text = " ".join(["a"] * 10_000)  # a space and a letter, with one possible merge
+    for dropout in (0.1, 0.5):
+        ids = np.frombuffer(pieces.encode([text], 1, dropout)[0], np.int32)
+        assert abs(len(ids) / 10_000 - 1 - dropout) < 0.02
+    line_end = pieces.segment("\n")[0][0]
+    for word in ("international", "international" * 3):
+        found = set()
+        for k in range(500):
+            ids = np.frombuffer(pieces.encode([f"{word}\n{k}"], 1, 0.1)[0], np.int32).tolist()
+            assert pieces.decode(ids) == f"{word}\n{k}"
+            found.add(tuple(ids[: ids.index(line_end)]))
+        assert len(found) > 20
 
 
 def test_archives_round_trip(spark, tmp_path):
