@@ -118,19 +118,20 @@ def search(spark: SparkSession, index: str, queries: DataFrame, k: int = 10, blo
     Every term of a query counts as often as it occurs there. Equal scores rank by
     ascending document id. Queries run in blocks of about ``block_bytes`` of text, the
     only query data that is collected and broadcast at a time. A query without any known
-    term has no results; of rows that share a query id, the one with the least text runs.
+    term has no results. Different texts that share a query id are ranked each on its own.
     """
     shards = spark.read.parquet(index)
     n_docs, n_terms = shards.agg(F.sum(F.size("ids")), F.sum("n_terms")).first()
     average = (n_terms or 0) / (n_docs or 1)
-    queries = queries.where("query_id IS NOT NULL").groupBy("query_id").agg(F.min("text").alias("text"))
+    queries = queries.where("query_id IS NOT NULL").select("query_id", "text").distinct()
     out, size = new_run_dir(spark, "search"), queries.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
     for block in range(blocks):
-        part = queries.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()
-        _search_block(spark, shards, part, n_docs or 0, average, k).write.parquet(f"{out}/{block}")
+        part = queries.where(F.pmod(F.xxhash64("query_id", "text"), F.lit(blocks)) == block).toArrow()
+        found = _search_block(spark, shards, part, n_docs or 0, average, k)
+        found.withColumn("block", F.lit(block)).write.parquet(f"{out}/{block}")
     found = spark.read.parquet(*[f"{out}/{block}" for block in range(blocks)])
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+    best = Window.partitionBy("block", "query").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
 
@@ -176,8 +177,8 @@ def _search_block(spark: SparkSession, shards: DataFrame, queries: pa.Table, n_d
                     held = known[place[a:b]]
                     docs, scores = shard.search(at[place[a:b][held]], weight[a:b][held], k)
                     best = sorted(zip((-scores).tolist(), ((shard.ids[d] is not None, shard.ids[d]) for d in docs.tolist())))[:k]
-                    rows += [(ids[q], d, -s) for s, (_, d) in best]
-                columns = list(zip(*rows)) or [(), (), ()]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "doc_id", "score"])
+                    rows += [(q, ids[q], d, -s) for s, (_, d) in best]
+                columns = list(zip(*rows)) or [(), (), (), ()]
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.float64()))], names=["query", "query_id", "doc_id", "score"])
 
-    return shards.mapInArrow(run, "query_id bigint, doc_id bigint, score double")
+    return shards.mapInArrow(run, "query bigint, query_id bigint, doc_id bigint, score double")

@@ -54,6 +54,15 @@ def test_ratio_rejects_what_trusted_text_never_holds(spark):
     assert {r.kept for r in rate_documents(docs, docs.where("false")).collect()} == {True}
 
 
+def test_texts_that_share_a_query_id_are_all_searched(spark, tmp_path):
+    docs = [(1, "red apple"), (2, "green pear"), (3, "red pear tart")]
+    build_index(spark.createDataFrame(docs, "doc_id bigint, text string"), str(tmp_path / "index"))
+    queries = spark.createDataFrame([(7, "apple"), (7, "green"), (7, "green"), (8, "tart")], "query_id bigint, text string")
+    for block_bytes in (1 << 20, 4):
+        rows = search(spark, str(tmp_path / "index"), queries, k=1, block_bytes=block_bytes).collect()
+        assert sorted((r.query_id, r.rank, r.doc_id) for r in rows) == [(7, 1, 1), (7, 1, 2), (8, 1, 3)]
+
+
 def test_search_matches_full_scoring(spark, corpus, texts, tmp_path):
     build_index(corpus, str(tmp_path / "index"))
     queries = corpus.where("doc_id % 10 = 0").selectExpr("doc_id AS query_id", "text")
