@@ -17,7 +17,6 @@ BUCKETS = 1 << 14
 PRIOR = 4 * BUCKETS
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-_PLACE_BITS = 26  # of a word in its text
 _TOKEN = r"[\p{L}\p{M}\p{N}]++|[^\s\p{L}\p{M}\p{N}]++"
 
 
@@ -36,11 +35,11 @@ def _base_columns(text: Column) -> dict[str, Column]:
 
 
 def _window_keys() -> Column:
-    """A hash of every three-word window with its place in the low bits, in order."""
+    """The hash and place of every three-word window, in order."""
 
     def key(i: Column) -> Column:
         hashed = F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2))
-        return F.shiftleft(hashed, _PLACE_BITS).bitwiseOR(i.cast("bigint"))
+        return F.struct(hashed.alias("hash"), i.alias("place"))
 
     places = F.when(F.size("words") >= 3, F.sequence(F.lit(0), F.size("words") - 3)).otherwise(F.array().cast("array<int>"))
     return F.sort_array(F.transform(places, key))
@@ -49,17 +48,14 @@ def _window_keys() -> Column:
 def _repeated_places() -> Column:
     """Places of the windows of ``keys`` that occur twice or more, in text order."""
 
-    def place(key: Column) -> Column:
-        return key.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int")
-
     def same(a: Column, b: Column) -> Column:
-        alike = F.shiftright(a, _PLACE_BITS) == F.shiftright(b, _PLACE_BITS)
+        alike = a["hash"] == b["hash"]
         for k in range(3):
-            alike &= F.get("words", place(a) + k) == F.get("words", place(b) + k)
+            alike &= F.get("words", a["place"] + k) == F.get("words", b["place"] + k)
         return F.coalesce(alike, F.lit(False))
 
     twice = F.filter("keys", lambda key, j: same(key, F.get("keys", j + 1)) | same(key, F.get("keys", j - 1)))
-    return F.sort_array(F.transform(twice, place))
+    return F.sort_array(F.transform(twice, lambda key: key["place"]))
 
 
 def _covered_words() -> Column:

@@ -44,6 +44,14 @@ def test_quality_measures(corpus, texts):
     assert Counter((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) for r in rows) == want
 
 
+def test_repeated_windows_with_another_of_a_similar_hash_between(spark):
+    # Made-up words: the hashes of both windows agree in their low 38 bits.
+    text = "w1053667 x y a w2958716 x y b w1053667 x y c"
+    other = "w2958716 x y a w1053667 x y b w2958716 x y c"
+    docs = spark.createDataFrame([(1, text), (2, other)], "doc_id bigint, text string")
+    assert [r.n_repeat_words for r in rate_documents(docs, docs.where("false")).collect()] == [6, 6]
+
+
 def test_ratio_rejects_what_trusted_text_never_holds(spark):
     rng = random.Random(2)
     vocabulary = [make_text(rng, "en", 1) for _ in range(300)]
