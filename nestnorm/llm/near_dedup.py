@@ -23,7 +23,7 @@ from nestnorm.session import new_run_dir
 
 SHINGLE = 5
 BANDS, ROWS = 30, 6  # a pair of similarity 0.8 shares a band with probability 0.9999
-SKETCH = 24  # 64-bit integers that hold one bit of every value of a longer signature
+SKETCH = 32  # 64-bit integers that hold one bit of every value of a longer signature
 
 
 def multisets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,15 +98,20 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([batch["node"].slice(a, b - a), *map(pa.array, bits.T.copy())], names=["node", *(f"s{k}" for k in range(SKETCH))])
 
 
-def _may_be_similar(least: float) -> Column:
-    """Do the sketches s and t differ in no more bits than texts of similarity ``least`` do?
+def most_differing(least: float) -> int:
+    """In how many bits may the sketches of two texts of similarity ``least`` differ?
 
-    The bound lies four standard deviations above the expected number, which passes over
-    one such pair in 30,000, fewer than share no band.
+    The bound lies five standard deviations above the expected number. At 0.8 it passes
+    over one such pair in 1.1 million, while one in 9,000 shares no band.
     """
     share, size = (1 - least) / 2, SKETCH * 64
+    return int(size * share + 5 * sqrt(size * share * (1 - share)))
+
+
+def _may_be_similar(least: float) -> Column:
+    """Do the sketches s and t differ in no more bits than those of similar texts may?"""
     differing = reduce(add, (F.bit_count(F.col(f"s{k}").bitwiseXOR(F.col(f"t{k}"))) for k in range(SKETCH)))
-    return differing <= int(size * share + 4 * sqrt(size * share * (1 - share)))
+    return differing <= most_differing(least)
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

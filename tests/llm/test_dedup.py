@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from math import comb
 
 import numpy as np
 
-from nestnorm.llm.near_dedup import drop_near_duplicates, multisets, near_duplicates, signatures
+from nestnorm.llm.near_dedup import SKETCH, drop_near_duplicates, most_differing, multisets, near_duplicates, signatures
 from nestnorm.llm.suffix_array import common_prefixes, suffix_array
 from nestnorm.llm.suffix_dedup import remove_repeated_bytes
 from nestnorm.llm.window_dedup import remove_repeated_windows
@@ -92,6 +93,12 @@ def test_near_duplicate_classes(corpus, texts):
     assert kept.columns == corpus.columns and kept.count() == len(set(label))
 
 
+def test_sketches_hardly_ever_part_similar_texts():
+    bits = SKETCH * 64  # at similarity 0.8, each differs with a chance of a tenth
+    lost = sum(comb(bits, k) * 9 ** (bits - k) for k in range(most_differing(0.8) + 1, bits + 1))
+    assert lost * 1_000_000 < 10**bits
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = "x y " * 30 + "p q r s t u v w", "x y " * 20 + "p q r s t u v z"
     data = np.frombuffer((a + b).encode(), np.uint8)
