@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestnorm.llm import stratified_search
+from nestnorm.llm.hilbert_shards import read_shards, write_shards
 from nestnorm.llm.language_id import fit_language_model, predict_language
 from nestnorm.llm.merge_dropout import decode_pieces, encode_with_dropout
 from nestnorm.llm.near_dedup import near_duplicates
@@ -91,3 +93,22 @@ def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that the corpus repeats."""
     kept = remove_repeated_bytes(_texts(spark, tables))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents of the whole corpus that best match each benchmark item."""
+    index, items = f"{new_run_dir(spark, 'strata')}/slices", read_table(spark, tables, "benchmark")
+    stratified_search.build_index(_texts(spark, tables), index)
+    return stratified_search.search(spark, index, items.withColumnRenamed("item_id", "query_id")).withColumnRenamed("query_id", "item_id")
+
+
+def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents to 40 shards along a curve through language, source and length,
+    and describe what is read back."""
+    path = f"{new_run_dir(spark, 'shards')}/files"
+    write_shards(read_table(spark, tables, "documents"), path, ["lang", "source", "n_chars"])
+    text = F.coalesce("text", F.lit(""))
+    return read_shards(spark, path, shards=40).select(
+        "doc_id", (F.octet_length(text) + F.lit(16)).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
