@@ -16,14 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nestnorm.llm.hashing import buffers, word_hashes
+from nestnorm.llm.hashing import buffers, slices, word_hashes, words
 from nestnorm.session import new_run_dir
 
 #: A term is a run of ASCII letters and digits and of all characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _IN_TERM = np.array([x >= 128 or chr(x).isalnum() for x in range(256)])
 _NO_ID = np.iinfo(np.int64).max
 _ARRAYS = {"ids": np.int64, "norms": np.int64, "terms": np.uint64, "df": np.int32, "entries": np.int32, "stratum": np.int32, "tf": np.int32, "starts": np.int32, "docs": np.int32}
@@ -49,10 +48,12 @@ def _spans(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.arange(n.sum()) + np.repeat(a - np.cumsum(n) + n, n)
 
 
-def _slice(ids: pa.ChunkedArray, norm: np.ndarray, texts: pa.ChunkedArray) -> pa.RecordBatch:
-    """Index documents that come by ascending normaliser."""
-    hashes, bounds = _terms(texts)
-    row = np.repeat(np.arange(len(norm), dtype=np.int32), np.diff(bounds))
+def _slice(docs: pa.Table, n_docs: int, n_terms: int) -> pa.RecordBatch:
+    """Index some documents of a corpus with ``n_docs`` documents and ``n_terms`` terms."""
+    hashes, bounds = _terms(docs["text"])
+    length = np.diff(bounds).astype(np.int64)
+    norm = 25 + 75 * length * n_docs // max(1, n_terms)
+    row = np.repeat(np.arange(len(norm), dtype=np.int32), length)
     order = np.argsort(hashes, kind="stable")
     hashes, row = hashes[order], row[order]
     at = _heads(hashes, row)
@@ -64,12 +65,22 @@ def _slice(ids: pa.ChunkedArray, norm: np.ndarray, texts: pa.ChunkedArray) -> pa
     term, row, tf = term[order], row[order], tf[order]
     starts = _heads(term, stratum[row], tf)
     arrays = {
-        "ids": ids.fill_null(_NO_ID).to_numpy(), "norms": norms, "terms": terms, "df": np.diff(np.append(first, len(term))),
+        "ids": docs["doc_id"].fill_null(_NO_ID).to_numpy(), "norms": norms, "terms": terms, "df": np.diff(np.append(first, len(term))),
         "entries": np.searchsorted(term[starts], np.arange(len(terms) + 1)), "stratum": stratum[row[starts]], "tf": tf[starts],
         "starts": np.append(starts, len(term)), "docs": row,
     }
     packed = [pa.array([arrays[name].astype(kind).tobytes()], pa.binary()) for name, kind in _ARRAYS.items()]
-    return pa.record_batch([pa.array([len(norm)], pa.int64()), *packed], names=["n_docs", *_ARRAYS])
+    return pa.record_batch([pa.array([np.count_nonzero(length)], pa.int64()), *packed], names=["n_docs", *_ARRAYS])
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    docs = terms = 0
+    for batch in batches:
+        data, offsets = buffers(pa.chunked_array([batch["text"]]))
+        for a, b in slices(offsets):
+            first = words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], _IN_TERM)[2]
+            docs, terms = docs + np.count_nonzero(np.diff(first)), terms + int(first[-1])
+    yield pa.record_batch([pa.array([docs], pa.int64()), pa.array([terms], pa.int64())], names=["docs", "terms"])
 
 
 def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", slice_bytes: int = 8 << 20) -> None:
@@ -80,12 +91,10 @@ def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
     table gives an empty index.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    rows = rows.withColumn("n", F.regexp_count("text", F.lit(TERM)).cast("bigint")).where("n > 0")
-    n_docs, n_terms = rows.agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(1))).first()
-    norm: Column = 25 + F.expr(f"75 * n * {n_docs}L div {n_terms}L")
-    # The hash spreads a length that very many documents share.
-    rows = rows.select("doc_id", "text", norm.alias("norm"), F.xxhash64("doc_id", "text").alias("tie"))
-    rows = rows.repartitionByRange("norm", "tie").sortWithinPartitions("norm").select("doc_id", "text", "norm")
+    n_docs, n_terms = rows.select("text").mapInArrow(_count_terms, "docs bigint, terms bigint").agg(F.sum("docs"), F.sum("terms")).first()
+    # Texts of similar size share few normalisers. The hash spreads a size that very many have.
+    rows = rows.withColumns({"size": F.octet_length("text"), "tie": F.xxhash64("doc_id", "text")})
+    rows = rows.repartitionByRange("size", "tie").sortWithinPartitions("size").select("doc_id", "text")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -99,16 +108,12 @@ def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
                 size += int(lengths[stop - 1] - before)
                 start = stop
                 if size >= slice_bytes:
-                    yield make(held)
+                    yield _slice(pa.Table.from_batches(held), n_docs, n_terms)
                     held, size = [], 0
         if held:
-            yield make(held)
-
-    def make(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(held)
-        return _slice(table["doc_id"], table["norm"].to_numpy(), table["text"])
+            yield _slice(pa.Table.from_batches(held), n_docs, n_terms)
 
-    rows.mapInArrow(index, _INDEX).write.parquet(path)
+    rows.mapInArrow(index, _INDEX).where("n_docs > 0").write.parquet(path)
 
 
 class Slice:
