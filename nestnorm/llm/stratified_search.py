@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,26 @@ _NO_ID = np.iinfo(np.int64).max
 _ARRAYS = {"ids": np.int64, "norms": np.int64, "terms": np.uint64, "df": np.int32, "entries": np.int32, "stratum": np.int32, "tf": np.int32, "starts": np.int32, "docs": np.int32}
 _INDEX = "n_docs bigint, " + ", ".join(f"{name} binary" for name in _ARRAYS)
 
+#: Parquet settings for rows of several megabytes: a page for every value, few rows in a row
+#: group and no dictionaries, so that readers and writers hold little at a time.
+_LARGE_VALUES = {
+    "compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": str(16 << 20),
+    "parquet.block.size.row.check.min": "1", "parquet.block.size.row.check.max": "1",
+    "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1",
+}
+
+
+@contextmanager
+def _batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Let Python workers get about ``size`` bytes at a time, which bounds their memory."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
 
 def _terms(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the terms of texts, with A to Z lower-cased, and each text's first."""
@@ -113,7 +134,8 @@ def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
         if held:
             yield _slice(pa.Table.from_batches(held), n_docs, n_terms)
 
-    rows.mapInArrow(index, _INDEX).where("n_docs > 0").write.parquet(path)
+    with _batches_of(docs.sparkSession, slice_bytes):
+        rows.mapInArrow(index, _INDEX).where("n_docs > 0").write.options(**_LARGE_VALUES).parquet(path)
 
 
 class Slice:
@@ -223,6 +245,7 @@ def _search_block(spark: SparkSession, slices: DataFrame, queries: DataFrame, n_
 
     found = slices.mapInArrow(run, "query bigint, doc_id bigint, score bigint")
     names = spark.createDataFrame(held.select(["query_id", "block"]).append_column("query", pa.array(range(len(held)), pa.int64())))
-    found.join(F.broadcast(names), "query").write.parquet(out)
+    with _batches_of(spark, 1 << 20):  # one slice at a time
+        found.join(F.broadcast(names), "query").write.parquet(out)
     asked.destroy()
     asked_by.destroy()
