@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import zlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestnorm.llm.repeats import GROUP, deal
-from nestnorm.llm.tokens import encoder, runs
+from nestnorm.llm.tokens import encode_texts
 
 _SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -83,15 +84,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: i
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        end, ids = end_id.to_bytes(4, "little"), []
-        for texts in runs(table["text"].to_pylist()):
-            ids += [x + end for x in encoder(tokenizer).encode(texts)]
-        docs, group = table["doc_id"].to_pylist(), table[GROUP][0].as_py()
+        found = list(encode_texts(table["text"], tokenizer, end_id))
+        ids, lengths = (np.concatenate(x) for x in zip(*found))
+        starts, lengths = (np.cumsum(lengths) - lengths).tolist(), lengths.tolist()
+        docs, group, data = table["doc_id"].to_pylist(), table[GROUP][0].as_py(), memoryview(ids).cast("B")
         out = []
-        for k, sequence in enumerate(pack([len(x) // 4 for x in ids], capacity, slack)):
+        for k, sequence in enumerate(pack(lengths, capacity, slack)):
             offset = 0
             for d, a, n in sequence:
-                out.append((docs[d], a, n, zlib.crc32(ids[d][4 * a : 4 * (a + n)]), len(ids[d]) // 4, (group << 32) + k, offset))
+                at = starts[d] + a
+                out.append((docs[d], a, n, zlib.crc32(data[4 * at : 4 * (at + n)]), lengths[d], (group << 32) + k, offset))
                 offset += n
         names = [x.split()[0] for x in _SCHEMA.split(", ")]
         return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(names, zip(*out))})

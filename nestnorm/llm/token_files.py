@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nestnorm.llm.tokens import encoder, runs
+from nestnorm.llm.tokens import encode_texts
 
 _SCHEMA = "doc_id bigint, part int, part_start bigint, n_tokens bigint, ids array<int>"
 
@@ -32,16 +32,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     rows = rows.withColumn("tie", F.xxhash64("text")).repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, start, end = TaskContext.get().partitionId(), 0, end_id.to_bytes(4, "little")
+        part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             at = 0
-            for texts in runs(batch["text"].to_pylist()):
-                found = [x + end for x in encoder(tokenizer).encode(texts)]
-                n = np.array([len(x) // 4 for x in found])
+            for ids, n in encode_texts(pa.chunked_array([batch["text"]]), tokenizer, end_id):
                 offsets = np.concatenate([[0], np.cumsum(n)])
-                ids = pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(found), np.int32))
+                lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
                 yield pa.record_batch(
-                    [batch["doc_id"].slice(at, len(n)), pa.array([part] * len(n), pa.int32()), pa.array(start + offsets[:-1]), pa.array(n), ids],
+                    [batch["doc_id"].slice(at, len(n)), pa.array([part] * len(n), pa.int32()), pa.array(start + offsets[:-1]), pa.array(n), lists],
                     names=["doc_id", "part", "part_start", "n_tokens", "ids"],
                 )
                 at, start = at + len(n), start + int(offsets[-1])

@@ -1,59 +1,132 @@
-"""Encode whole texts with a public tokenizer, looking up every distinct word once."""
+"""Encode whole texts with a public tokenizer, encoding every distinct word once."""
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack
+from itertools import repeat
 
-# Python counts U+001C to U+001F as white space; the tokenizers do not.
-# A comma or full stop after a letter starts a new word, which leaves fewer different ones.
-_SPACED = re.compile(r"[^\S\x1c-\x1f]*(?:[^\W\d_]++(?=[.,])|[\S\x1c-\x1f]+)|[^\S\x1c-\x1f]+")
-_BARE = re.compile(r"[^\W\d_]++(?=[.,])|[\S\x1c-\x1f]+")
+import numpy as np
+import pyarrow as pa
+
+from nestnorm.llm.hashing import buffers, byte_values, mix, rolling, slices
+
+_LETTER = np.array([chr(x).isalpha() and x < 128 for x in range(256)])
+_STOP = np.isin(np.arange(256), [ord("."), ord(",")])
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: UTF-8 of the white space characters beyond ASCII.
+_WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+
+
+def spans(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """All integers of the ranges [a, b), one range after the other."""
+    n = b - a
+    return np.arange(n.sum()) + np.repeat(a - np.cumsum(n) + n, n)
 
 
 class WordEncoder:
-    """Token ids of texts, as little-endian unsigned 32-bit integers.
+    """Token ids of texts, each text followed by an end id.
 
     The supported tokenizers never join characters across the start of a run of white
-    space, so a text's ids are those of its words, one after the other. Words recur, so
-    their ids are kept: up to ``max_words`` new ones, and those kept before them.
+    space, nor a letter and a full stop or comma after it. So a text's ids are those of the
+    words between such places. Words recur: their ids lie in one array, found by a 64-bit
+    hash of the word. Beyond ``max_words`` only the words of the texts at hand are kept.
     """
 
-    def __init__(self, path: str, max_words: int = 300_000):
+    def __init__(self, path: str, end_id: int, max_words: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        spaced = self._tokenizer.encode("a b", add_special_tokens=False).ids != self._tokenizer.encode("a  b", add_special_tokens=False).ids
-        self._split = (_SPACED if spaced else _BARE).findall
-        self._max, self._ids, self._older = max_words, {}, {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self._split(t) for t in texts]
-        needed = set().union(*split)
-        missing = needed.difference(self._ids)
-        if len(self._ids) + len(missing) > self._max:
-            self._older, self._ids, missing = self._ids, {}, needed
-        known = missing.intersection(self._older)
-        self._ids.update(zip(known, map(self._older.__getitem__, known)))
-        new = list(missing.difference(known))
-        for k in range(0, len(new), 20_000):
-            part = new[k : k + 20_000]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._ids[word] = pack(f"<{len(ids := found.ids)}I", *ids)
-        return [b"".join(map(self._ids.__getitem__, s)) for s in split]
+        ids = [self._tokenizer.encode(t, add_special_tokens=False).ids for t in ("a b", "a  b")]
+        self._spaced, self._max, self._end = ids[0] != ids[1], max_words, end_id
+        added = self._tokenizer.get_added_tokens_decoder().items()
+        self._mark = next(((k, t.content) for k, t in added if t.special and not (t.lstrip or t.rstrip or t.single_word)), None)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._slots: dict[int, int] = {}
+        self._ids, self._starts = np.array([self._end], dtype=np.int32), np.array([0, 1])  # slot 0 is the end id
+
+    def _keep(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self._slots.update(zip(hashes.tolist(), range(len(self._starts) - 1, len(self._starts) - 1 + len(hashes))))
+        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths, dtype=np.int64)])
+        self._ids = np.concatenate([self._ids, ids])
+
+    def _gather(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        a, b = self._starts[slots], self._starts[slots + 1]
+        return self._ids[spans(a, b)], b - a
+
+    def _words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First byte of every word and the byte after its last."""
+        space = _SPACE[data]
+        for found in _WIDE_SPACE.finditer(data.tobytes()):
+            space[found.start() : found.end()] = True
+        cut = np.zeros(len(data), dtype=bool)
+        cut[1:] = space[1:] & ~space[:-1] | _STOP[data[1:]] & _LETTER[data[:-1]]
+        if not self._spaced:
+            cut[1:] |= ~space[1:] & space[:-1]
+        cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+        starts = np.flatnonzero(cut)
+        ends = np.append(starts[1:], len(data))
+        if not self._spaced:
+            return starts[~space[starts]], ends[~space[starts]]
+        return starts, ends
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words and how many each has.
+
+        Words are encoded as one text with a special token between them, which the library
+        never joins with what stands beside it.
+        """
+        joined = "".join(words)
+        if self._mark and self._mark[1] not in joined:
+            ids = np.array(self._tokenizer.encode_batch_fast([self._mark[1].join([*words, ""])], add_special_tokens=False)[0].ids, dtype=np.int32)
+            marks = np.flatnonzero(ids == self._mark[0])
+            if len(marks) == len(words):
+                return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([x for ids in found for x in ids], dtype=np.int32), np.array([len(ids) for ids in found])
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of UTF-8 texts that lie one after the other, and how many each text has."""
+        starts, ends = self._words(data, offsets)
+        hashes = mix(rolling(byte_values(data), starts, ends))
+        words, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        slots = np.fromiter(map(self._slots.get, words.tolist(), repeat(-1)), np.int64, len(words))
+        new = slots < 0
+        if len(self._slots) + np.count_nonzero(new) > self._max:
+            known = self._gather(slots[~new])
+            self._forget()
+            self._keep(words[~new], *known)
+        if new.any():
+            text = data.tobytes()
+            texts = [text[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+            for k in range(0, len(texts), 20_000):
+                self._keep(words[new][k : k + 20_000], *self._encode_words(texts[k : k + 20_000]))
+            slots = np.fromiter(map(self._slots.__getitem__, words.tolist()), np.int64, len(words))
+        bounds = np.searchsorted(starts, offsets)
+        ids, lengths = self._gather(np.insert(slots[word], bounds[1:], 0))
+        before = np.concatenate([[0], np.cumsum(lengths)])
+        return ids, np.diff(before[bounds + np.arange(len(bounds))])
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
+def _encoder(path: str, end_id: int) -> WordEncoder:
     """One encoder for each tokenizer file and Python worker."""
-    return WordEncoder(path)
+    return WordEncoder(path, end_id)
+
+
+def encode_texts(texts: pa.ChunkedArray, tokenizer: str, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and numbers of ids of runs of consecutive texts; null texts are empty."""
+    data, offsets = buffers(texts)
+    for a, b in slices(offsets, 2 << 20):
+        yield _encoder(tokenizer, end_id).encode(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
 
 
-def runs(texts: list[str | None], size: int = 1 << 20):
+def runs(texts: list[str | None], size: int = 1 << 20) -> Iterator[list[str]]:
     """Runs of consecutive texts of about ``size`` characters; nulls become empty."""
     part, held = [], 0
     for text in texts:

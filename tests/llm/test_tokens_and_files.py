@@ -9,22 +9,23 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from nestnorm.llm.hashing import buffers
 from nestnorm.llm.merge_dropout import Pieces, decode_pieces, encode_with_dropout
 from nestnorm.llm.packing import pack, pack_documents
 from nestnorm.llm.token_files import read_token_files, write_token_files
 from nestnorm.llm.tokens import WordEncoder
 from nestnorm.llm.warc_bundles import read_archives, write_archives
 
-ODD = ["a  b", " x\n\n  y ", "don't stop.Now,then", "a\x1cb \x85 c", "½², x³.", "日本語 テキスト。", "<|endoftext|> a", "wait...what?!, no", "\ttab\r\nline"]
+ODD = ["a  b", " x\n\n  y ", "don't stop.Now,then", "a\x1cb \x85 c", "½², x³.", "日本語 テキスト。", "<|endoftext|> a", "a <|endoftext|> b<|endoftext|>.c", "a\u00a0 b \u3000 c", "wait...what?!, no", "\ttab\r\nline"]
 
 
 def expected(path: str, texts: list[str]) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
@@ -32,8 +33,10 @@ def test_word_encoder_gives_the_tokenizers_ids(texts, tokenizers):
     plain = [t or "" for _, t, _ in texts] + ODD
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         path = os.path.join(tokenizers, name)
-        found = WordEncoder(path, max_words=500).encode(plain)
-        assert [np.frombuffer(x, "<u4").tolist() for x in found] == expected(path, plain)
+        encoder, want = WordEncoder(path, 2, max_words=500), [[*ids, 2] for ids in expected(path, plain)]
+        for a in range(0, len(plain), 10):  # more words than are kept
+            ids, lengths = encoder.encode(*buffers(pa.chunked_array([pa.array(plain[a : a + 10])])))
+            assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == want[a : a + 10]
 
 
 def test_token_files_hold_documents_in_order(spark, corpus, texts, tokenizers, tmp_path):
