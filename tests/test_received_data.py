@@ -26,13 +26,22 @@ def test_stream_reads_a_folder_of_part_files(spark, tmp_path):
 def test_only_one_complete_object_is_a_line(spark):
     # Lines broken on purpose for this test.
     good = '{"patents": [{"patent_number": "1", "assignees": {"assignee_id": "x"}}, {"patent_number": 2, "assignees": []}], "count": 2}'
-    bad = [good + " trailing", good + "," + good, good + good, good.replace('"', "'"), '{"count": NaN}', good[:-5], "[]", "", None]
+    bad = [good + " trailing", good + "," + good, good + good, good.replace('"', "'"), '{"count": NaN}', good[:-5], "[]", "", None, good + "]", good + "] }", good + ',{"__end":"1"}]', "{", '{"count": 01}', '"count"']
     rows = spark.createDataFrame([(k, v) for k, v in enumerate([good, *bad])], "id int, value string").repartition(2)
     parsed = parse_envelopes(rows, ENVELOPE_SCHEMA)
     assert [r.id for r in parsed.where("parsed").collect()] == [0]
     assert [r.patent_number for r in documents_from_envelopes(parsed).orderBy("position").collect()] == ["1", "2"]
 
 
+def test_long_lines_and_repeated_keys_are_read(spark, tmp_path):
+    # A whole quarter in one line of 40 MB, and an object that repeats a key; both made up here.
+    document = json.dumps({"patent_number": "7", "patent_abstract": "word " * 20_000})
+    (tmp_path / "lines").write_text(f'{{"patents": [{", ".join([document] * 400)}]}}\n {{"count": 1, "count": 2, "patents": [{{"patent_number": "8"}}]}} \n')
+    lines = spark.read.text(str(tmp_path / "lines"))
+    found = documents_from_envelopes(parse_envelopes(lines, ENVELOPE_SCHEMA)).groupBy("patent_number").count().collect()
+    assert sorted(map(tuple, found)) == [("7", 400), ("8", 1)]
+
+
 def test_landing_keeps_every_distinct_document(spark, tables, tmp_path):
     docs = spark.read.parquet(f"{tables}/patent_docs.parquet")
     land_documents(docs, str(tmp_path / "raw"))
