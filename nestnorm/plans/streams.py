@@ -12,7 +12,6 @@ from nestnorm.streaming.incremental import load_incremental
 from nestnorm.streaming.page_landing import held_requests, land_pages_stream, landed_rows
 
 
-
 def stream_source(spark: SparkSession, tables: str, name: str) -> tuple[str, str | None]:
     """Folder and file pattern to stream a table from: a folder of part files is streamed
     itself, a single file through its parent folder."""
@@ -42,7 +41,7 @@ def stream_page_landing(spark: SparkSession, tables: str, root: str | None = Non
     landing = land_pages_stream(
         spark, source, schema, read_table(spark, tables, "page_headers"), f"{run}/out", f"{run}/checkpoint", path_glob=pattern
     )
-    return landed_rows(spark, landing)
+    return landed_rows(landing)
 
 
 def stream_held_requests(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
@@ -55,7 +54,7 @@ def stream_held_requests(spark: SparkSession, tables: str, root: str | None = No
     landing = land_pages_stream(
         spark, source, schema, read_table(spark, tables, "page_headers"), f"{run}/out", f"{run}/checkpoint", path_glob=pattern
     )
-    return held_requests(spark, landing).select("request_id", "received", "total")
+    return held_requests(landing).select("request_id", "received", "total")
 
 
 STREAM_HELD_REQUESTS_SQL = """

@@ -1,63 +1,62 @@
 """Incremental load: fold every new batch of received documents into the stored tables.
 
-Documents are read as a file stream. Each micro-batch may hold several runs; they are
-applied in (run_date, window_end) order with the same merge-and-check step as a batch
-load, each run writing new table versions. After a micro-batch, the new heads are
-recorded in a new progress file named after its id (created atomically, never edited).
-Spark's own checkpoint replays a micro-batch that did not commit; the newest progress
-file tells whether its heads were already recorded, so a batch is never applied twice,
-and its version folders are named after the micro-batch so a replay overwrites rather
-than duplicates.
+Documents are read as a file stream. The runs of a micro-batch are merged one after the
+other, each written and checked. Merges compare where rows come from, not when they came,
+so the tables do not depend on how files are cut into micro-batches, nor on late runs.
+
+The manifest that publishes the tables also records the micro-batch. Spark replays one that
+did not commit; if its number was published before, it is skipped.
 """
 
 from __future__ import annotations
 
-import json
-import re
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nestnorm.plans.common import DOC_ORDER
-from nestnorm.plans.loading import TABLES, StoreLoader, TableResult, apply_batches_in_order
-from nestnorm.sources import fs
-from nestnorm.sources.versioned import VersionedTables
-
-PROGRESS_DIR = "_progress"
-PROGRESS_NAME = re.compile(r"^(\d{12})\.json$")
+from nestnorm.patents import TABLE_KEYS
+from nestnorm.plans.loading import TableResult, version_stats
+from nestnorm.plans.origin_store import OriginStore, rows_with_origin, stored_with_origin
 
 
 class IncrementalStore:
-    """Stored tables plus the id of the last micro-batch folded into them."""
+    """Stored tables plus the number of the last micro-batch folded into them."""
 
     def __init__(self, spark: SparkSession, root: str, seed: dict[str, str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.versions = VersionedTables(spark, self.root)
-        recorded = sorted(n for n in fs.list_names(spark, f"{self.root}/{PROGRESS_DIR}") if PROGRESS_NAME.match(n))
-        text = fs.read_text(spark, f"{self.root}/{PROGRESS_DIR}/{recorded[-1]}") if recorded else None
-        progress = json.loads(text) if text else {"batch_id": -1, "heads": seed, "unique": []}
-        self.last_batch = int(progress["batch_id"])
-        self.loader = StoreLoader(spark, self.versions, TABLES, heads=progress["heads"], unique=progress.get("unique", []))
-        self.loader.publish()
+        self.store = OriginStore(spark, root)
+        if not self.store.held.tables:
+            self.store.merge({name: stored_with_origin(spark.read.parquet(path)) for name, path in seed.items()})
+            self.store.publish(batch_id=-1)
+
+    @property
+    def last_batch(self) -> int:
+        return self.store.held.info["batch_id"]
 
     def fold(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch unless it was already recorded."""
+        """Apply one micro-batch unless it was already published."""
         if batch_id <= self.last_batch:
             return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            apply_batches_in_order(self.loader, batch, DOC_ORDER, publish_each=False, version_prefix=f"b{batch_id:09d}")
+            # One row for each run of a quarter: a short list.
+            runs = sorted(map(tuple, batch.select("run_date", "window_end").distinct().collect()))
+            for run, window in runs:
+                self.store.merge(rows_with_origin(batch.where((F.col("run_date") == run) & (F.col("window_end") == window))))
         finally:
             batch.unpersist()
-        progress = {"batch_id": batch_id, "heads": self.loader.heads, "unique": sorted(self.loader.unique)}
-        fs.write_new_text(self.spark, f"{self.root}/{PROGRESS_DIR}/{batch_id:012d}.json", json.dumps(progress))
-        self.last_batch = batch_id
-        self.loader.publish()
+        self.store.publish(batch_id=batch_id)
+
+    def read(self, name: str) -> DataFrame:
+        return self.store.read(name)
 
     def stats(self) -> list[TableResult]:
-        return self.loader.head_stats()
+        """Row, null-key and duplicate counts of the stored tables."""
+        out = []
+        for name, key in TABLE_KEYS.items():
+            rows, nulls, duplicates, _ = version_stats(self.read(name).withColumn("row_pos", F.lit(0)), key)
+            out.append(TableResult(name, rows, 0, rows, nulls, duplicates, ""))
+        return out
 
 
 def load_incremental(
@@ -72,8 +71,8 @@ def load_incremental(
 ) -> IncrementalStore:
     """Run the stream over every file available now, then stop; call again to resume.
 
-    ``seed`` maps each table to the path of its starting version (used only on the first
-    run, before any progress is recorded).
+    ``seed`` maps each table to the path of its starting version, which is used only when
+    nothing was published yet. Older duplicates in it are removed.
     """
     store = IncrementalStore(spark, store_root, seed)
     reader = spark.readStream.schema(schema)
@@ -81,9 +80,9 @@ def load_incremental(
         reader = reader.option("pathGlobFilter", path_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source_dir)
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: store.fold(df, batch_id))
+        reader.parquet(source_dir)
+        .writeStream.foreachBatch(store.fold)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

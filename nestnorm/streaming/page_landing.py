@@ -1,12 +1,12 @@
 """Streaming page landing: land a request's documents once all its promised documents are in.
 
-Received rows are kept in a ``received`` table partitioned by window, a hash bucket of
-the request id and micro-batch, so each micro-batch re-reads only the buckets of the
-requests it touched. After each micro-batch, those requests are counted against the largest total
-their successful page headers promise; requests that just became complete are landed as
-JSON envelopes under ``run_date=/window_end=/batch=`` folders, and recorded. Every write
-of micro-batch N replaces only folders named after N, so a replay after a crash
-rewrites the same output. Incomplete requests stay held in ``received``.
+Two tables are kept in buckets of the request id: ``received`` holds one row per document,
+``landed`` the documents of complete requests, in folders by run and window. A micro-batch
+works both out anew for the requests in the buckets it touches, from all that was received
+so far. So neither depends on how documents are cut into micro-batches: among unlike copies
+of a document the same one is chosen whenever it comes, and a request that turns out to
+have more documents than promised is taken back. Both tables and the micro-batch's number
+are published in one step, and a replayed micro-batch is skipped.
 """
 
 from __future__ import annotations
@@ -17,24 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nestnorm.operators.merge import dedup
-from nestnorm.patents import ARRAY_FIELDS, PATENT_FIELDS
-from nestnorm.sources import fs
-from nestnorm.sources.landing import envelopes_from_documents
+from nestnorm.sources.bucketed import BUCKET, BucketedTables, touched
 
 DOC_KEY = ["request_id", "page", "position"]
 
-# Hash buckets of the request id in the ``received`` table.
-REQUEST_BUCKETS = 64
-
-
-def request_bucket(col: str = "request_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(REQUEST_BUCKETS)).cast("int")
+# Hash buckets of the request id.
+REQUEST_BUCKETS = 16
 
 
 def one_row_per_document(rows: DataFrame) -> DataFrame:
-    """One row per (request, page, position): the one from the newest run, so repeated
-    deliveries of a page, and the same request id reused by another run, always resolve
-    to the same row."""
+    """One row per (request, page, position): the one from the newest run, and of unlike
+    copies the greatest, so that the choice does not depend on the order of arrival."""
     return dedup(rows, DOC_KEY, order_by=[F.col("run_date"), F.col("window_end")])
 
 
@@ -45,71 +38,29 @@ def promised_totals(headers: DataFrame) -> DataFrame:
 
 class PageLanding:
     def __init__(self, spark: SparkSession, root: str, totals: DataFrame):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        self.tables = BucketedTables(spark, root)
         self.totals = totals
 
-    @property
-    def received_path(self) -> str:
-        return f"{self.root}/received"
-
-    @property
-    def landed_path(self) -> str:
-        return f"{self.root}/landed"
-
-    @property
-    def done_path(self) -> str:
-        return f"{self.root}/landed_requests"
-
-    def _write_partitioned(self, df: DataFrame, path: str, by: list[str]) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
-
     def fold(self, batch: DataFrame, batch_id: int) -> None:
-        batch = (
-            one_row_per_document(batch)
-            .withColumn("req_bucket", request_bucket())
-            .withColumn("batch", F.lit(batch_id))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        try:
-            self._write_partitioned(batch, self.received_path, ["window_end", "req_bucket", "batch"])
-            # At most one row per (window, bucket) pair touched: a bounded list.
-            parts = batch.select("window_end", "req_bucket").distinct().collect()
-            touched = batch.select("request_id").distinct()
-        finally:
-            batch.unpersist()
-        if not parts:
+        """Add one micro-batch unless it was already published."""
+        if batch_id <= self.tables.info.get("batch_id", -1):
             return
-        windows = sorted({r["window_end"] for r in parts})
-        buckets = sorted({r["req_bucket"] for r in parts})
-        received = (
-            self.spark.read.parquet(self.received_path)
-            .where(F.col("window_end").isin(windows) & F.col("req_bucket").isin(buckets) & (F.col("batch") <= batch_id))
-            .join(touched, "request_id", "left_semi")
-        )
-        received = one_row_per_document(received.withColumn("window_end", F.col("window_end").cast("string"))).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        bucket = F.pmod(F.xxhash64("request_id"), F.lit(REQUEST_BUCKETS)).cast("int")
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            counts = received.groupBy("request_id").agg(F.count(F.lit(1)).alias("received"))
-            complete = counts.join(self.totals, "request_id").where(F.col("received") == F.col("total")).select("request_id")
-            if fs.exists(self.spark, self.done_path):
-                earlier = self.spark.read.parquet(self.done_path).where(F.col("batch") < batch_id).select("request_id")
-                complete = complete.join(earlier, "request_id", "left_anti")
-            complete = complete.persist(StorageLevel.MEMORY_AND_DISK)
-            docs = received.join(complete, "request_id", "left_semi")
-            # Documents keep their own position: positions of one page need not be contiguous.
-            env = envelopes_from_documents(docs, ["run_date", "window_end", "request_id", "page"], ["position"] + PATENT_FIELDS + ARRAY_FIELDS)
-            env = env.join(self.totals.withColumnRenamed("total", "total_patent_count"), "request_id", "left")
-            self._write_partitioned(
-                env.select("request_id", "page", "count", "total_patent_count", "patents", "run_date", "window_end", F.lit(batch_id).alias("batch")),
-                self.landed_path,
-                ["run_date", "window_end", "batch"],
-            )
-            self._write_partitioned(complete.withColumn("batch", F.lit(batch_id)), self.done_path, ["batch"])
-            complete.unpersist()
+            buckets = touched(batch.select(bucket.alias(BUCKET)))
+            rows = batch
+            if "received" in self.tables.tables:
+                rows = self.tables.read("received", buckets).unionByName(batch)
+            self.tables.write("received", one_row_per_document(rows).withColumn(BUCKET, bucket))
         finally:
-            received.unpersist()
+            batch.unpersist()
+        received = self.tables.read("received", buckets)
+        counts = received.groupBy("request_id").agg(F.count(F.lit(1)).alias("received"))
+        complete = counts.join(self.totals, "request_id").where(F.col("received") == F.col("total"))
+        landed = received.join(complete.select("request_id", F.col("total").alias("total_patent_count")), "request_id")
+        self.tables.write("landed", landed.withColumn(BUCKET, bucket), buckets, ("run_date", "window_end"))
+        self.tables.publish(batch_id=batch_id)
 
 
 def land_pages_stream(
@@ -131,7 +82,7 @@ def land_pages_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     query = (
         reader.parquet(source_dir)
-        .writeStream.foreachBatch(lambda df, batch_id: landing.fold(df, batch_id))
+        .writeStream.foreachBatch(landing.fold)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -140,25 +91,13 @@ def land_pages_stream(
     return landing
 
 
-def landed_rows(spark: SparkSession, landing: PageLanding) -> DataFrame:
+def landed_rows(landing: PageLanding) -> DataFrame:
     """One row per landed document: request, page, position, run, window and number."""
-    if not fs.exists(spark, landing.landed_path):
-        return spark.createDataFrame([], "request_id bigint, page int, position int, run_date string, window_end string, patent_number string")
-    env = spark.read.parquet(landing.landed_path)
-    # Folder values come back through partition discovery, which types dates as dates.
-    docs = env.select(
-        "request_id", "page", F.col("run_date").cast("string").alias("run_date"), F.col("window_end").cast("string").alias("window_end"),
-        F.posexplode("patents").alias("p", "d"),
-    )
-    return docs.select(
-        "request_id", "page", F.col("d.position").alias("position"), "run_date", "window_end", F.col("d.patent_number").alias("patent_number")
-    )
+    return landing.tables.read("landed").select("request_id", "page", "position", "run_date", "window_end", "patent_number")
 
 
-def held_requests(spark: SparkSession, landing: PageLanding) -> DataFrame:
+def held_requests(landing: PageLanding) -> DataFrame:
     """Requests with received rows that are not (yet) landed, with their progress."""
-    received = spark.read.parquet(landing.received_path).dropDuplicates(DOC_KEY)
-    counts = received.groupBy("request_id").agg(F.count(F.lit(1)).alias("received"))
-    done = spark.read.parquet(landing.done_path).select("request_id") if fs.exists(spark, landing.done_path) else None
-    held = counts if done is None else counts.join(done, "request_id", "left_anti")
+    counts = landing.tables.read("received").groupBy("request_id").agg(F.count(F.lit(1)).alias("received"))
+    held = counts.join(landing.tables.read("landed").select("request_id").distinct(), "request_id", "left_anti")
     return held.join(landing.totals, "request_id", "left")

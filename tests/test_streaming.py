@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from nestnorm.plans.loading import STORE_SOURCES, TABLES
 from nestnorm.session import new_run_dir
 from nestnorm.sources.tables import read_table, table_path
 from nestnorm.streaming.incremental import load_incremental
-from nestnorm.streaming.page_landing import land_pages_stream, landed_rows
+from nestnorm.streaming.page_landing import held_requests, land_pages_stream, landed_rows
 from tests.compare import spark_rows
 
 
@@ -68,8 +69,7 @@ def test_incremental_load_resumes_to_the_same_tables(spark, tables, staged):
     assert _stats(once) == _stats(resumed)
     assert all(r.max_duplicates == 0 for r in resumed.stats())
     for name in TABLES:
-        a = spark_rows(once.loader.current(name).drop("row_pos"))
-        b = spark_rows(resumed.loader.current(name).drop("row_pos"))
+        a, b = spark_rows(once.read(name)), spark_rows(resumed.read(name))
         assert sorted(a, key=repr) == sorted(b, key=repr)
 
 
@@ -94,8 +94,29 @@ def test_page_landing_resumes_to_the_same_output(spark, tables, staged):
     _move_into(files[half:], f"{root}/parts")
     resumed = land_pages_stream(spark, f"{root}/parts", schema, headers, f"{root}/out", f"{root}/cp", max_files_per_trigger=3)
     once = land_pages_stream(spark, f"{root}/parts", schema, headers, f"{root}/out2", f"{root}/cp2")
-    a = sorted(spark_rows(landed_rows(spark, resumed)), key=repr)
-    b = sorted(spark_rows(landed_rows(spark, once)), key=repr)
+    a = sorted(spark_rows(landed_rows(resumed)), key=repr)
+    b = sorted(spark_rows(landed_rows(once)), key=repr)
     assert a == b and len(a) > 0
     keys = [(r[0], r[1], r[2]) for r in a]
     assert len(keys) == len(set(keys))
+
+
+def test_results_do_not_depend_on_how_documents_arrive(spark, tables, tmp_path):
+    # Every run is spread over all files, which also come in two opposite orders.
+    docs = pq.read_table(table_path(tables, "patent_docs"))
+    windows = sorted(set(docs["window_end"].to_pylist()))[:3]
+    docs = docs.filter(pc.is_in(docs["window_end"], pa.array(windows)))
+    parts = [docs.take(pa.array(range(k, len(docs), 3))) for k in range(3)]
+    schema, headers = read_table(spark, tables, "patent_docs").schema, read_table(spark, tables, "page_headers")
+    seed = {n: table_path(tables, STORE_SOURCES[n]) for n in TABLES}
+    results = []
+    for name, order, files in (("once", [0, 1, 2], None), ("late", [2, 1, 0], 1)):
+        folder = tmp_path / name
+        folder.mkdir()
+        for k, part in enumerate(order):
+            pq.write_table(parts[part], folder / f"{k}.parquet")
+            os.utime(folder / f"{k}.parquet", (k, k))
+        store = load_incremental(spark, str(folder), schema, str(tmp_path / f"{name}_store"), str(tmp_path / f"{name}_a"), seed, max_files_per_trigger=files)
+        landing = land_pages_stream(spark, str(folder), schema, headers, str(tmp_path / f"{name}_out"), str(tmp_path / f"{name}_b"), max_files_per_trigger=files)
+        results.append([sorted(spark_rows(df), key=repr) for df in (*map(store.read, TABLES), landed_rows(landing), held_requests(landing))])
+    assert results[0] == results[1] and all(results[0])
