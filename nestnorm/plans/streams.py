@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nestnorm.plans.loading import STORE_SOURCES, TABLES
+from nestnorm.plans.oracle_sql import iso_date_sql
 from nestnorm.session import new_run_dir
 from nestnorm.sources import fs
 from nestnorm.sources.tables import read_table, table_path
 from nestnorm.streaming.incremental import load_incremental
 from nestnorm.streaming.page_landing import held_requests, land_pages_stream, landed_rows
+from nestnorm.streaming.technology_counts import count_technologies
 
 
 def stream_source(spark: SparkSession, tables: str, name: str) -> tuple[str, str | None]:
@@ -57,6 +59,29 @@ def stream_held_requests(spark: SparkSession, tables: str, root: str | None = No
     return held_requests(landing).select("request_id", "received", "total")
 
 
+def live_technology_counts(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Patents and owners per technology and quarter, kept current while documents arrive.
+
+    A patent counts by its newest row alone: a revision moves it. Calling it again with the
+    same ``root`` resumes from what was published.
+    """
+    run = root or new_run_dir(spark, "live_technology_counts")
+    source, pattern = stream_source(spark, tables, "patent_docs")
+    schema = read_table(spark, tables, "patent_docs").schema
+    return count_technologies(spark, source, schema, f"{run}/out", f"{run}/checkpoint", path_glob=pattern).dashboard()
+
+
+LIVE_TECHNOLOGY_COUNTS_SQL = f"""
+WITH d AS (SELECT *, list_sort(list_distinct([c.cpc_group_id FOR c IN coalesce(cpcs, []) IF c.cpc_group_id IS NOT NULL])) AS g,
+    list_sort(list_distinct([a.assignee_id FOR a IN coalesce(assignees, []) IF a.assignee_id IS NOT NULL])) AS o,
+    CAST(date_trunc('quarter', {iso_date_sql('patent_date')}) AS DATE) AS quarter FROM patent_docs WHERE patent_number IS NOT NULL),
+c AS (SELECT * FROM d WHERE true QUALIFY row_number() OVER (PARTITION BY patent_number ORDER BY run_date DESC, window_end DESC, request_id DESC, page DESC,
+    position DESC, g DESC, quarter DESC NULLS LAST, o DESC) = 1),
+u AS (SELECT patent_number, quarter, o, unnest(g) AS group_id FROM c WHERE quarter IS NOT NULL)
+SELECT group_id, quarter, count(*) AS patents, len(list_distinct(flatten(list(o)))) AS assignees FROM u GROUP BY group_id, quarter
+"""
+
+
 STREAM_HELD_REQUESTS_SQL = """
 WITH t AS (SELECT request_id, max(total_patent_count) AS total FROM page_headers WHERE status = 200 GROUP BY request_id),
 r AS (SELECT request_id, count(DISTINCT (page, position)) AS received FROM patent_docs GROUP BY request_id)
