@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from nestnorm.functions.dates import iso_date
 from nestnorm.operators.components import components
+from nestnorm.operators.selection import match_terms
 from nestnorm.plans.common import docs
-from nestnorm.plans.oracle_sql import iso_date_sql
+from nestnorm.plans.oracle_sql import TERMS_CTE, iso_date_sql
 from nestnorm.session import new_run_dir
+from nestnorm.sources.tables import read_table
 
 
 def _ids(array: str, field: str) -> Column:
@@ -58,6 +60,13 @@ def inventor_careers(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def _owned_technologies(spark: SparkSession, tables: str) -> DataFrame:
+    """Every patent with all its assignees and groups, former ones included."""
+    d = docs(spark, tables).where(F.col("patent_number").isNotNull())
+    d = d.select("patent_number", _ids("assignees", "assignee_id").alias("assignees"), _ids("cpcs", "cpc_group_id").alias("groups"))
+    return d.groupBy("patent_number").agg(*[F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("assignees", "groups")])
+
+
 def assignee_technology_profile(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each assignee's patents falls to a technology, and how that compares with
     the technology's part of all patents.
@@ -65,11 +74,8 @@ def assignee_technology_profile(spark: SparkSession, tables: str) -> DataFrame:
     Each patent is counted once per assignee and group and, under a null id, once for all
     assignees and for all groups, so one aggregation gives the counts and their totals.
     """
-    d = docs(spark, tables).where(F.col("patent_number").isNotNull())
-    d = d.select("patent_number", _ids("assignees", "assignee_id").alias("assignees"), _ids("cpcs", "cpc_group_id").alias("groups"))
-    every = {c: F.array_distinct(F.flatten(F.collect_set(c))).alias(c) for c in ("assignees", "groups")}
-    patents = d.groupBy("patent_number").agg(*every.values()).where((F.size("assignees") > 0) & (F.size("groups") > 0))
-    all_of = {c: F.array_append(c, F.lit(None).cast("string")) for c in every}
+    patents = _owned_technologies(spark, tables).where((F.size("assignees") > 0) & (F.size("groups") > 0))
+    all_of = {c: F.array_append(c, F.lit(None).cast("string")) for c in ("assignees", "groups")}
     pairs = patents.withColumn("assignee_id", F.explode(all_of["assignees"])).withColumn("group_id", F.explode(all_of["groups"]))
     out = f"{new_run_dir(spark, 'assignee_technology_profile')}/counts"
     pairs.groupBy("assignee_id", "group_id").agg(F.count(F.lit(1)).alias("patents")).write.parquet(out)
@@ -82,6 +88,35 @@ def assignee_technology_profile(spark: SparkSession, tables: str) -> DataFrame:
     return shares.select("assignee_id", "group_id", "patents", "share", advantage.alias("advantage"))
 
 
+def suggest_watchlist_organizations(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """Per watchlist term, the ``k`` unwatched assignees whose technologies are most like those
+    of the organizations that the term finds.
+
+    Profiles count patents per technology group and are compared by their cosine. Only
+    profiles that share a group meet, and a term's patents count once each.
+    """
+    records = docs(spark, tables).select(F.explode("assignees").alias("r")).where("r.assignee_id IS NOT NULL")
+    names = records.select("r.assignee_id", F.col("r.assignee_organization").alias("organization")).distinct()
+    watched = match_terms(names, "organization", read_table(spark, tables, "watchlist")).join(names, "organization").select("term_id", "assignee_id").distinct()
+    owners = _owned_technologies(spark, tables).select("patent_number", F.explode("assignees").alias("assignee_id"), "groups")
+
+    def profile(patents: DataFrame, owner: str) -> DataFrame:
+        return patents.select(owner, F.explode("groups").alias("group_id")).groupBy(owner, "group_id").agg(F.count(F.lit(1)).alias(f"{owner}_n"))
+
+    def length(counts: DataFrame, owner: str) -> DataFrame:
+        return counts.groupBy(owner).agg(F.sum(F.col(f"{owner}_n") * F.col(f"{owner}_n")).alias(f"{owner}_sq"))
+
+    of_terms = profile(owners.join(watched, "assignee_id").select("term_id", "patent_number", "groups").distinct(), "term_id")
+    of_others = profile(owners.join(watched.select("assignee_id").distinct(), "assignee_id", "left_anti"), "assignee_id")
+    shared = of_terms.join(of_others, "group_id").groupBy("term_id", "assignee_id").agg(F.sum(F.col("term_id_n") * F.col("assignee_id_n")).alias("dot"))
+    shared = shared.join(length(of_terms, "term_id"), "term_id").join(length(of_others, "assignee_id"), "assignee_id")
+    cosine = F.round(F.col("dot") / F.sqrt((F.col("term_id_sq") * F.col("assignee_id_sq")).cast("double")), 6)
+    best = Window.partitionBy("term_id").orderBy(F.desc("similarity"), "assignee_id")
+    top = shared.withColumn("similarity", cosine).where("similarity > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    about = owners.groupBy("assignee_id").agg(F.count(F.lit(1)).alias("patents")).join(names.groupBy("assignee_id").agg(F.min("organization").alias("organization")), "assignee_id")
+    return top.join(about, "assignee_id").select("term_id", "rank", "assignee_id", "organization", "similarity", "patents")
+
+
 # Reference SQL (DuckDB).
 
 CO_INVENTOR_CLUSTERS_SQL = """
@@ -117,3 +152,21 @@ SELECT assignee_id, group_id, count(*) AS patents, count(*) / any_value(o.n) AS
        (count(*) / any_value(o.n)) / (any_value(t.n) / (SELECT count(DISTINCT patent_number) FROM j)) AS advantage
 FROM j JOIN o USING (assignee_id) JOIN t USING (group_id) GROUP BY assignee_id, group_id
 """
+
+SUGGEST_WATCHLIST_ORGANIZATIONS_SQL = f"""
+WITH {TERMS_CTE},
+r AS (SELECT patent_number, unnest(assignees) AS r, cpcs FROM patent_docs),
+n AS (SELECT DISTINCT r.assignee_id AS assignee_id, r.assignee_organization AS organization FROM r WHERE r.assignee_id IS NOT NULL),
+w AS (SELECT DISTINCT term_id, assignee_id FROM n JOIN terms ON contains(lower(organization), t)),
+a AS (SELECT DISTINCT patent_number, r.assignee_id AS assignee_id FROM r WHERE patent_number IS NOT NULL AND r.assignee_id IS NOT NULL),
+g AS (SELECT DISTINCT patent_number, c.cpc_group_id AS group_id FROM (SELECT patent_number, unnest(cpcs) AS c FROM patent_docs)
+      WHERE patent_number IS NOT NULL AND c.cpc_group_id IS NOT NULL),
+p AS (SELECT term_id, group_id, count(DISTINCT patent_number) AS x FROM w JOIN a USING (assignee_id) JOIN g USING (patent_number) GROUP BY ALL),
+q AS (SELECT assignee_id, group_id, count(*) AS y FROM a JOIN g USING (patent_number) WHERE assignee_id NOT IN (SELECT assignee_id FROM w) GROUP BY ALL),
+s AS (SELECT term_id, assignee_id, round(CAST(sum(x * y) AS DOUBLE) / sqrt(CAST(any_value(px.l) * any_value(qy.l) AS DOUBLE)), 6) AS similarity FROM p JOIN q USING (group_id)
+      JOIN (SELECT term_id, sum(x * x) AS l FROM p GROUP BY 1) px USING (term_id) JOIN (SELECT assignee_id, sum(y * y) AS l FROM q GROUP BY 1) qy USING (assignee_id)
+      GROUP BY term_id, assignee_id)
+SELECT term_id, CAST(row_number() OVER w AS INTEGER) AS rank, assignee_id, (SELECT min(organization) FROM n WHERE n.assignee_id = s.assignee_id) AS organization,
+       similarity, (SELECT count(*) FROM a WHERE a.assignee_id = s.assignee_id) AS patents
+FROM s WHERE similarity > 0 WINDOW w AS (PARTITION BY term_id ORDER BY similarity DESC, assignee_id) QUALIFY row_number() OVER w <= 10
+"""

@@ -14,6 +14,7 @@ CASES = [
     (networks.co_inventor_clusters, networks.CO_INVENTOR_CLUSTERS_SQL),
     (networks.inventor_careers, networks.INVENTOR_CAREERS_SQL),
     (networks.assignee_technology_profile, networks.ASSIGNEE_TECHNOLOGY_PROFILE_SQL),
+    (networks.suggest_watchlist_organizations, networks.SUGGEST_WATCHLIST_ORGANIZATIONS_SQL),
 ]
 
 
