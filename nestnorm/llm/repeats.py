@@ -8,6 +8,7 @@ A value that fills the corpus is sent once per group, so it cannot overload a ta
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,12 @@ def deal(docs: DataFrame, text_col: str, group_bytes: int = GROUP_BYTES) -> tupl
     return docs.withColumn(GROUP, F.pmod(F.xxhash64(*plain), F.lit(groups)).cast("int")), groups
 
 
+def keeping_group(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that deals documents into groups to a table with a column of that name."""
+    other = GROUP + "_" * max(map(len, docs.columns))
+    return operator(docs.withColumnRenamed(GROUP, other)).withColumnRenamed(other, GROUP)
+
+
 class Distinct:
     """The distinct (bucket, value) pairs of one group, in an order that any task rebuilds."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from nestnorm.llm.hashing import buffers, byte_values, mix, rolling, slices
-from nestnorm.llm.repeats import GROUP, REPLY, REQUEST, Distinct, count_requests, deal
+from nestnorm.llm.repeats import GROUP, REPLY, REQUEST, Distinct, count_requests, deal, keeping_group
 from nestnorm.llm.suffix_array import common_prefixes, suffix_array
 
 _MOST_WINDOWS = 4096  # in a segment
@@ -109,6 +109,8 @@ def remove_repeated_bytes(docs: DataFrame, text_col: str = "text", window: int =
     inside a character), and adds ``n_bytes``, ``n_removed`` and ``n_spans``, the number
     of cuts (replacing columns of those names). A null text is an empty one.
     """
+    if GROUP in docs.columns:
+        return keeping_group(docs, lambda free: remove_repeated_bytes(free, text_col, window))
     docs = docs.drop("n_bytes", "n_removed", "n_spans")
     dealt, groups = deal(docs, text_col)
     shards = 2 * groups

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from nestnorm.llm.hashing import buffers, mix, rolling, word_hashes, words
-from nestnorm.llm.repeats import GROUP, REQUEST, Distinct, count_requests, deal
+from nestnorm.llm.repeats import GROUP, REQUEST, Distinct, count_requests, deal, keeping_group
 
 
 def _windows(data: np.ndarray, offsets: np.ndarray, window: int, buckets: int) -> tuple[np.ndarray, np.ndarray, Distinct]:
@@ -58,6 +58,8 @@ def remove_repeated_windows(docs: DataFrame, text_col: str = "text", window: int
     (replacing columns of those names). A null text has no words and becomes empty;
     texts shorter than a window stay whole; an empty table gives an empty table.
     """
+    if GROUP in docs.columns:
+        return keeping_group(docs, lambda free: remove_repeated_windows(free, text_col, window, keep_spacing))
     docs = docs.drop("n_words", "n_removed")
     dealt, groups = deal(docs, text_col)
     buckets = max(1, groups // 2)
