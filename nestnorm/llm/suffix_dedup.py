@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from nestnorm.llm.hashing import buffers, byte_values, mix, rolling, slices
-from nestnorm.llm.repeats import GROUP, REPLY, REQUEST, Distinct, count_requests, deal, keeping_group
+from nestnorm.llm.repeats import GROUP, REPLY, REQUEST, Distinct, buckets_of, count_requests, deal, keeping_group, packet_widths
 from nestnorm.llm.suffix_array import common_prefixes, suffix_array
 
 _MOST_WINDOWS = 4096  # in a segment
@@ -69,10 +69,10 @@ def segments(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.nda
 class _Shipment:
     """The different segments of one group whose anchor is repeated, in a fixed order."""
 
-    def __init__(self, table: pa.Table, replies: pa.Table, text_col: str, window: int, shards: int):
+    def __init__(self, table: pa.Table, replies: pa.Table, text_col: str, window: int, shards: int, width: int):
         self.data, self.offsets = buffers(table[text_col])
         first, count, anchor, periodic = segments(self.data, self.offsets, window)
-        again = periodic | _anchors(anchor, shards).repeated(replies) if len(anchor) else periodic
+        again = periodic | _anchors(anchor, shards, width).repeated(replies) if len(anchor) else periodic
         self.first, self.count, anchor = first[again], count[again], anchor[again]
         whole = self.data.tobytes()
         shard = (mix(anchor) % np.uint64(shards)).tolist()
@@ -82,8 +82,8 @@ class _Shipment:
             self.copies[key] = self.copies.get(key, 0) + 1
 
 
-def _anchors(anchor: np.ndarray, shards: int) -> Distinct:
-    return Distinct(anchor, mix(anchor ^ np.uint64(0x5DEECE66D)), shards)
+def _anchors(anchor: np.ndarray, shards: int, width: int) -> Distinct:
+    return Distinct(anchor, buckets_of(mix(anchor ^ np.uint64(0x5DEECE66D)), shards), width)
 
 
 def repeated_windows(texts: list[bytes], copies: np.ndarray, window: int) -> list[np.ndarray]:
@@ -114,14 +114,15 @@ def remove_repeated_bytes(docs: DataFrame, text_col: str = "text", window: int =
     docs = docs.drop("n_bytes", "n_removed", "n_spans")
     dealt, groups = deal(docs, text_col)
     shards = 2 * groups
+    width = packet_widths(shards)[0]
     schema = StructType([StructField(f.name, BinaryType() if f.name == text_col else f.dataType) for f in docs.schema])
     schema = StructType([*schema, *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
 
     def ask(table: pa.Table) -> pa.Table:
-        return _anchors(segments(*buffers(table[text_col]), window)[2], shards).requests(table[GROUP][0].as_py())
+        return _anchors(segments(*buffers(table[text_col]), window)[2], shards, width).requests(table[GROUP][0].as_py())
 
     def ship(table: pa.Table, replies: pa.Table) -> pa.Table:
-        sent = _Shipment(table, replies, text_col, window, shards).copies if len(table) else {}
+        sent = _Shipment(table, replies, text_col, window, shards, width).copies if len(table) else {}
         by_shard: dict[int, list[tuple[bytes, int]]] = {}
         for (shard, text), n in sent.items():
             by_shard.setdefault(shard, []).append((text, n))
@@ -152,7 +153,7 @@ def remove_repeated_bytes(docs: DataFrame, text_col: str = "text", window: int =
         return pa.table({GROUP: table[GROUP], "bucket": pa.array([-1 - s for s in table["shard"].to_pylist()], pa.int32()), "flags": pa.array(flags, pa.binary())})
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
-        sent = _Shipment(table, replies, text_col, window, shards)
+        sent = _Shipment(table, replies, text_col, window, shards, width)
         answers, at, found = dict(zip(replies["bucket"].to_pylist(), replies["flags"].to_pylist())), {}, {}
         bits = {k: np.unpackbits(np.frombuffer(v, np.uint8)).astype(bool) for k, v in answers.items() if k < 0}
         for shard, text in sent.copies:
@@ -175,7 +176,7 @@ def remove_repeated_bytes(docs: DataFrame, text_col: str = "text", window: int =
             table = table.append_column(name, pa.array(column, pa.int64()))
         return table
 
-    replies = count_requests(dealt.groupBy(GROUP).applyInArrow(ask, REQUEST))
+    replies = count_requests(dealt.groupBy(GROUP).applyInArrow(ask, REQUEST), groups, shards)
     shipped = dealt.groupBy(GROUP).cogroup(replies.groupBy(GROUP)).applyInArrow(ship, _SHIPPED)
     answers = shipped.groupBy("shard").applyInArrow(sort, REPLY).union(replies)
     return dealt.groupBy(GROUP).cogroup(answers.groupBy(GROUP)).applyInArrow(cut, schema)

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from nestnorm.llm.hashing import buffers, mix, rolling, word_hashes, words
-from nestnorm.llm.repeats import GROUP, REQUEST, Distinct, count_requests, deal, keeping_group
+from nestnorm.llm.repeats import GROUP, REQUEST, Distinct, buckets_of, count_requests, deal, keeping_group, packet_widths
 
 
-def _windows(data: np.ndarray, offsets: np.ndarray, window: int, buckets: int) -> tuple[np.ndarray, np.ndarray, Distinct]:
+def _windows(data: np.ndarray, offsets: np.ndarray, window: int, buckets: int, width: int) -> tuple[np.ndarray, np.ndarray, Distinct]:
     """The index of each row's first word, the first word of every window, their hashes."""
     hashes, bounds = word_hashes(data, offsets)
     begin = np.arange(max(0, len(hashes) - window + 1))
@@ -26,7 +26,7 @@ def _windows(data: np.ndarray, offsets: np.ndarray, window: int, buckets: int) -
     begin = begin[begin + window <= end_of_row[: len(begin)]]
     a = rolling(hashes, begin, begin + window)
     b = mix(rolling(mix(hashes ^ np.uint64(0x5DEECE66D)), begin, begin + window))
-    return bounds, begin, Distinct(mix(a), b, buckets)
+    return bounds, begin, Distinct(mix(a), buckets_of(b, buckets), width)
 
 
 def _covered(begin: np.ndarray, window: int, n: int) -> np.ndarray:
@@ -63,16 +63,17 @@ def remove_repeated_windows(docs: DataFrame, text_col: str = "text", window: int
     docs = docs.drop("n_words", "n_removed")
     dealt, groups = deal(docs, text_col)
     buckets = max(1, groups // 2)
+    width = packet_widths(buckets)[0]
     schema = StructType([StructField(f.name, StringType() if f.name == text_col else f.dataType) for f in docs.schema])
     schema = StructType([*schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
 
     def ask(table: pa.Table) -> pa.Table:
-        _, _, distinct = _windows(*buffers(table[text_col]), window, buckets)
+        _, _, distinct = _windows(*buffers(table[text_col]), window, buckets, width)
         return distinct.requests(table[GROUP][0].as_py())
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
         data, offsets = buffers(table[text_col])
-        bounds, begin, distinct = _windows(data, offsets, window, buckets)
+        bounds, begin, distinct = _windows(data, offsets, window, buckets, width)
         gone = _covered(begin[distinct.repeated(replies)], window, bounds[-1])
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[bounds])
         whole, texts = data.tobytes(), []
@@ -86,5 +87,5 @@ def remove_repeated_windows(docs: DataFrame, text_col: str = "text", window: int
         table = table.set_column(table.column_names.index(text_col), text_col, pa.array(texts, pa.binary()).cast(pa.string()))
         return table.drop_columns([GROUP]).append_column("n_words", pa.array(np.diff(bounds))).append_column("n_removed", pa.array(removed))
 
-    replies = count_requests(dealt.groupBy(GROUP).applyInArrow(ask, REQUEST))
+    replies = count_requests(dealt.groupBy(GROUP).applyInArrow(ask, REQUEST), groups, buckets)
     return dealt.groupBy(GROUP).cogroup(replies.groupBy(GROUP)).applyInArrow(cut, schema)

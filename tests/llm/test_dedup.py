@@ -7,7 +7,9 @@ from collections import Counter
 from math import comb
 
 import numpy as np
+import pytest
 
+from nestnorm.llm import repeats, suffix_dedup, window_dedup
 from nestnorm.llm.near_dedup import SKETCH, drop_near_duplicates, most_differing, multisets, near_duplicates, signatures
 from nestnorm.llm.suffix_array import common_prefixes, suffix_array
 from nestnorm.llm.suffix_dedup import remove_repeated_bytes
@@ -56,6 +58,24 @@ def test_repeated_bytes(corpus, texts):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.text)) for r in found.collect()) == want
 
 
+@pytest.mark.parametrize("fan", [2, 5, 256])
+def test_repeats_are_found_across_many_groups(spark, monkeypatch, fan):
+    """Small groups and few packets a sender, so that relays work in one to six steps."""
+    rng = np.random.default_rng(fan)
+    passages = [" ".join(f"w{x}" for x in rng.integers(0, 10_000, 50)) for _ in range(30)]
+    texts = [" ".join(x for k in rng.integers(0, 60, 3) for x in (passages[k] if k < 30 else f"u{rng.integers(1 << 60)}", "and")) for _ in range(250)]
+    monkeypatch.setattr(repeats, "FAN", fan)
+    for module in (window_dedup, suffix_dedup):
+        monkeypatch.setattr(module, "deal", lambda docs, text_col: repeats.deal(docs, text_col, 4000))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    words = [t.split() for t in texts]
+    want = {k: " ".join(x for x, y in zip(w, g) if not y) for k, (w, g) in enumerate(zip(words, repeated(words, 35)))}
+    assert {r.doc_id: r.text for r in remove_repeated_windows(docs).collect()} == want
+    data = [t.encode() for t in texts]
+    want = {k: bytes(x for x, y in zip(b, g) if not y) for k, (b, g) in enumerate(zip(data, repeated(data, 200)))}
+    assert {r.doc_id: bytes(r.text) for r in remove_repeated_bytes(docs).collect()} == want
+
+
 def test_suffix_array_and_prefixes():
     rng = np.random.default_rng(3)
     for letters in (1, 2, 5, 200):
