@@ -26,27 +26,34 @@ def _induce(text: np.ndarray, small: np.ndarray, seeds: np.ndarray, letters: int
     start, middle = stop - size, stop - size + large
     out = np.full(n, -1, dtype=np.int64)
 
+    places = np.arange(n)
+    # Does the suffix follow one that is larger, or smaller, than it? Place -1 stands for none.
+    after_large, after_small = (np.concatenate([[False], x[:-1], [False]]) for x in (~small, small))
+
     def place(suffixes: np.ndarray, edge: np.ndarray, step: int) -> None:
         """Put suffixes next to the edge of their letter's bucket, in this order."""
-        order = np.argsort(text[suffixes], kind="stable")
-        suffixes = suffixes[order]
         letter = text[suffixes]
-        first = np.flatnonzero(np.append(True, letter[1:] != letter[:-1]))
-        count = np.diff(np.append(first, len(letter)))
-        rank = np.arange(len(letter)) - np.repeat(first, count)
-        own = letter[first]
-        out[np.repeat(edge[own], count) + (rank if step > 0 else -1 - rank)] = suffixes
-        edge[own] += step * count
+        order = letter.argsort(kind="stable")
+        letter = letter[order]
+        rank = places[: len(letter)] - letter.searchsorted(letter)
+        # Of the entries of a letter, the last one sets the new edge.
+        if step > 0:
+            at = edge[letter] + rank
+            edge[letter] = at + 1
+        else:
+            at = edge[letter] - rank - 1
+            edge[letter] = at
+        out[at] = suffixes[order]
 
     place(seeds[::-1], stop.copy(), -1)
-    edge, bucket, at = start.copy(), 0, 0
+    edge, at = start.copy(), 0
+    waiting, k = np.flatnonzero(start < middle).tolist(), 0
     while at < n:
-        while bucket < letters and edge[bucket] == middle[bucket]:
-            bucket += 1
-        until = edge[bucket] if bucket < letters else n
+        while k < len(waiting) and edge[waiting[k]] == middle[waiting[k]]:
+            k += 1
+        until = edge[waiting[k]] if k < len(waiting) else n
         found = out[at:until]
-        found = found[found > 0] - 1
-        found = found[~small[found]]
+        found = found[after_large[found]] - 1
         if len(found):
             place(found, edge, 1)
         at = until
@@ -54,15 +61,15 @@ def _induce(text: np.ndarray, small: np.ndarray, seeds: np.ndarray, letters: int
     last = out[0]
     out[np.repeat(middle, size - large) + np.arange(n - large.sum()) - np.repeat(np.cumsum(size - large) - (size - large), size - large)] = -1
     out[0] = last
-    edge, bucket, at = stop.copy(), letters - 1, n
+    edge, at = stop.copy(), n
     middle[text[-1]] += 1  # the last suffix is in place
+    waiting = np.flatnonzero(middle < stop).tolist()
     while at > 0:
-        while bucket >= 0 and edge[bucket] <= middle[bucket]:
-            bucket -= 1
-        until = edge[bucket] if bucket >= 0 else 0
+        while waiting and edge[waiting[-1]] <= middle[waiting[-1]]:
+            waiting.pop()
+        until = edge[waiting[-1]] if waiting else 0
         found = out[until:at][::-1]
-        found = found[found > 0] - 1
-        found = found[small[found]]
+        found = found[after_small[found]] - 1
         if len(found):
             place(found, edge, -1)
         at = until

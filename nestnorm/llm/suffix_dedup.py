@@ -9,6 +9,8 @@ with a neighbour in full.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -77,9 +79,7 @@ class _Shipment:
         whole = self.data.tobytes()
         shard = (mix(anchor) % np.uint64(shards)).tolist()
         self.keys = [(s, whole[a : a + n + window - 1]) for s, a, n in zip(shard, self.first.tolist(), self.count.tolist())]
-        self.copies: dict[tuple[int, bytes], int] = {}
-        for key in sorted(self.keys):
-            self.copies[key] = self.copies.get(key, 0) + 1
+        self.copies = dict(sorted(Counter(self.keys).items()))
 
 
 def _anchors(anchor: np.ndarray, shards: int, width: int) -> Distinct:
