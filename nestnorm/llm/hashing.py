@@ -47,6 +47,16 @@ def rolling(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return (sums[ends] - sums[starts]) * inverses[starts]
 
 
+def rolling_windows(values: np.ndarray, width: int) -> np.ndarray:
+    """The same hash of every run of ``width`` values, without looking up starts and ends."""
+    powers, inverses = _tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * powers[: len(values)], out=sums[1:])
+    found = sums[width:] - sums[:-width]
+    found *= inverses[: len(found)]
+    return found
+
+
 def byte_values(data: np.ndarray) -> np.ndarray:
     return _BYTE_VALUES[data]
 

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from nestnorm.llm.hashing import buffers, byte_values, mix, rolling, slices
+from nestnorm.llm.hashing import buffers, byte_values, mix, rolling_windows, slices
 from nestnorm.llm.repeats import GROUP, REPLY, REQUEST, Distinct, buckets_of, count_requests, deal, keeping_group, packet_widths
 from nestnorm.llm.suffix_array import common_prefixes, suffix_array
 
@@ -47,11 +47,10 @@ def segments(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.nda
         part, own = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
         if len(part) < window:
             continue
-        at = np.arange(len(part) - short + 1)
-        hashes = mix(rolling(byte_values(part), at, at + short))
+        hashes = mix(rolling_windows(byte_values(part), short))
         # The low half holds the place, so the least one is also the leftmost of equals.
         half = np.uint64(32)
-        place = (_sliding_least((hashes >> half << half) | at.astype(np.uint64), window - short + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        place = (_sliding_least((hashes >> half << half) | np.arange(len(hashes), dtype=np.uint64), window - short + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
         anchor = hashes[place]
         row = np.repeat(np.arange(b - a), np.diff(own))[: len(anchor)]
         inside = np.arange(len(anchor)) + window <= own[1:][row]
