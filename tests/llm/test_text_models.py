@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+from nestnorm.llm import topk_search
 from nestnorm.llm.language_id import fit_language_model, predict_language
 from nestnorm.llm.quality_rules import rate_documents
 from nestnorm.llm.topk_search import build_index, search
@@ -87,3 +88,18 @@ def test_search_matches_full_scoring(spark, corpus, texts, tmp_path):
                 norm = 1.2 * (0.25 + 0.75 * sum(b.values()) / average)
                 scores.append(sum(q * math.log(1 + (n - df[w] + 0.5) / (df[w] + 0.5)) * b[w] * 2.2 / (b[w] + norm) for w, q in asked.items() if w in b))
             assert found.get(k, []) == [round(s, 6) for s in sorted(scores, reverse=True)[:5] if s > 0]
+
+
+def test_search_returns_results_in_proportion_to_queries(spark, tmp_path, monkeypatch):
+    rng = random.Random(3)
+    vocabulary = [make_text(rng, "en", 1) for _ in range(200)]
+    docs = [(k, " ".join(rng.choices(vocabulary, k=20))) for k in range(4000)]  # made up for the test
+    df = spark.createDataFrame(docs, "doc_id bigint, text string")
+    build_index(df, str(tmp_path / "one"))
+    build_index(df, str(tmp_path / "many"), shard_bytes=sum(len(t) for _, t in docs) // 200)
+    queries = df.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id")
+    want = search(spark, str(tmp_path / "one"), queries).collect()
+    monkeypatch.setattr(topk_search, "new_run_dir", lambda spark, job: str(tmp_path / job))
+    assert sorted(search(spark, str(tmp_path / "many"), queries).collect()) == sorted(want) and len(want) == 400
+    # 200 shards with 10 results each would give 2000 for a query.
+    assert spark.read.parquet(str(tmp_path / "search" / "*")).count() < 40 * 300
