@@ -2,21 +2,97 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestnorm.operators.components import components
+CELLS = 1 << 21  # pairs that are compared at a time, about
+_LINKS = "a bigint, b bigint, similarity double"
+
+
+def _ranges(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """All integers of the ranges [a, b), one range after the other."""
+    n = b - a
+    return np.arange(n.sum()) + np.repeat(a - np.cumsum(n) + n, n)
+
+
+class _Shared:
+    """Counts the items that rows share with all rows: a product of matrices for the most
+    frequent items, and lists of rows for the others."""
+
+    def __init__(self, row: np.ndarray, item: np.ndarray, rows: int):
+        """``row`` ascends; items are numbered from frequent to rare."""
+        width = max(1, min(512, 8 * CELLS // rows))
+        common = item < width
+        self.rows, self.matrix = rows, np.zeros((rows, width), dtype=np.float32)
+        self.matrix[row[common], item[common]] = 1
+        row, self.item = row[~common], item[~common]
+        self.starts = np.searchsorted(row, np.arange(rows + 1))
+        self.holders = row[np.argsort(self.item, kind="stable")]
+        self.ends = np.cumsum(np.bincount(self.item, minlength=1))
+
+    def count(self, some: np.ndarray) -> np.ndarray:
+        total = (self.matrix[some] @ self.matrix.T).astype(np.float64)
+        a, b = self.starts[some], self.starts[some + 1]
+        item, place = self.item[_ranges(a, b)], np.repeat(np.arange(len(some)), b - a)
+        if len(item):
+            a, b = np.where(item > 0, self.ends[item - 1], 0), self.ends[item]
+            total += np.bincount(np.repeat(place * self.rows, b - a) + self.holders[_ranges(a, b)], minlength=total.size).reshape(total.shape)
+        return total
 
 
-def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that are similar enough, with their similarity."""
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("items").alias(f"{side}_items")), side)
-    pairs = pairs.select("a", "b", (F.size("a_items") + F.size("b_items")).alias("both"), F.size(F.array_intersect("a_items", "b_items")).alias("common"))
-    return pairs.where(F.col("both") * percent <= F.col("common") * (100 + percent)).select("a", "b", (F.col("common") / (F.col("both") - F.col("common"))).alias("similarity"))
+def _joined(pairs: Iterator[tuple[int, int]], groups: int) -> tuple[np.ndarray, list[int]]:
+    """The group that each group becomes, and the places of the pairs that joined two."""
+    top, used = list(range(groups)), []
+    for k, pair in enumerate(pairs):
+        for x in pair:
+            while top[x] != top[top[x]]:
+                top[x] = top[top[x]]
+        x, y = top[pair[0]], top[pair[1]]
+        if x != y:
+            top[y] = x
+            used.append(k)
+    found = np.array(top)
+    while (found != found[found]).any():
+        found = found[found]
+    return found, used
 
 
-def similar_sets(sets: DataFrame, out: str, percent: int = 80) -> DataFrame:
+def connect(table: pa.Table, percent: int) -> pa.Table:
+    """Links that connect all rows (id, n, items) of a table which similar pairs connect.
+
+    Rows are compared with all others, the most typical first, until those left are all in
+    one group. So most of a large group is never compared with itself.
+    """
+    lists = pa.concat_arrays(table["items"].chunks)
+    size = np.diff(lists.offsets.to_numpy())
+    _, item, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    typical = np.bincount(np.repeat(np.arange(len(size)), size), times[item], minlength=len(size))
+    order = np.argsort(-typical, kind="stable")
+    ids, n, starts = table["id"].to_numpy()[order], table["n"].to_numpy()[order].astype(np.int64), (np.cumsum(size) - size)[order]
+    item, row = item[_ranges(starts, starts + size[order])], np.repeat(np.arange(len(n)), size[order])
+    held = times[item] > 1
+    shared = _Shared(row[held], np.argsort(np.argsort(-times, kind="stable"))[item[held]], len(n))
+
+    group, waiting, step, found = np.arange(len(n)), np.ones(len(n), dtype=bool), 1, []
+    while len(some := np.flatnonzero(waiting & (group != np.bincount(group).argmax()))[:step]):
+        common = shared.count(some)
+        x, y = np.nonzero((common * (100 + percent) >= (n[some, None] + n) * percent) & (group[some, None] != group))
+        first = np.unique(group[some[x]] * len(n) + group[y], return_index=True)[1]
+        x, y = x[first], y[first]
+        become, used = _joined(zip(group[some[x]].tolist(), group[y].tolist()), len(n))
+        x, y = x[used], y[used]
+        found.append((ids[some[x]], ids[y], common[x, y] / (n[some[x]] + n[y] - common[x, y])))
+        group, waiting[some] = become[group], False
+        step = min(2 * step, max(1, CELLS // len(n)))
+    a, b, similarity = (np.concatenate(x) for x in zip(*found)) if found else ([], [], [])
+    return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(similarity, pa.float64())], names=["a", "b", "similarity"])
+
+
+def similar_sets(sets: DataFrame, out: str, percent: int = 80, task_items: int = 1 << 20) -> DataFrame:
     """Links ``a``, ``b``, ``similarity`` that connect all sets which similar pairs connect.
 
     ``sets`` holds a unique, non-null ``id`` and ``items``, an array of different longs; null
@@ -25,10 +101,10 @@ def similar_sets(sets: DataFrame, out: str, percent: int = 80) -> DataFrame:
     returned, but enough of them that no group falls apart and every linked set has a link.
 
     Equal sets link to the first of them. If items are ordered from rare to frequent, two
-    similar sets share one of their first few, so only these are looked up. Each set is first
-    compared with the most typical one under each of its rare items, which joins most of a
-    large group at a cost in proportion to its size. Pairs under an item are formed only
-    between the groups that are then still apart. Steps are written to ``out``, a new folder.
+    similar sets share one of their first few, so only sets under the same one are compared.
+    They go to one task together, where a pair takes no data of its own. Sets with more than
+    ``task_items`` items in all are cut into parts, and every two parts meet in a task. Steps
+    are written to ``out``, a new folder.
     """
     spark = sets.sparkSession
 
@@ -44,21 +120,21 @@ def similar_sets(sets: DataFrame, out: str, percent: int = 80) -> DataFrame:
     held = firsts.select("id", F.size("items").alias("n"), F.explode("items").alias("item"))
     shared = held.groupBy("item").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     # Items that no other set has are the rarest; they use up places among the first ones.
-    known = held.join(shared, "item").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("sets", "item"))).alias("known"), F.sum("sets").alias("sets"))
-    looked_up = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("known"))
-    keys = known.withColumn("looked_up", looked_up.cast("int")).where("looked_up > 0")
-    keys = written(keys.select("id", "n", (F.col("sets") / F.col("n")).alias("typical"), F.explode(F.slice("known", 1, F.col("looked_up"))["item"]).alias("item")), "keys")
-
-    hubs = keys.groupBy("item").agg(F.max_by("id", F.struct("typical", "id")).alias("b"))
-    near = written(_alike(keys.select(F.col("id").alias("a"), "item").join(hubs, "item").where("a <> b").select("a", "b").distinct(), firsts, percent), "near")
-
-    placed = keys.join(components(near, f"{out}/groups").withColumnRenamed("node", "id"), "id", "left").select("id", "n", "item", F.coalesce("component", "id").alias("part"))
-    apart = placed.groupBy("item").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("item")
-    placed = written(placed.join(apart, "item"), "apart")
-    parts = placed.select("item", "part").distinct()
-    pairs = parts.withColumnRenamed("part", "a_part").join(parts.withColumnRenamed("part", "b_part"), "item").where("a_part < b_part")
-    for side in ("a", "b"):
-        pairs = pairs.join(placed.select("item", *[F.col(c).alias(f"{side}_{c}") for c in ("part", "id", "n")]), ["item", f"{side}_part"])
-    pairs = pairs.where((F.col("a_n") * 100 >= F.col("b_n") * percent) & (F.col("b_n") * 100 >= F.col("a_n") * percent))
-    far = _alike(pairs.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct(), firsts, percent)
-    return written(equal.union(near).union(far), "links")
+    known = held.join(shared, "item").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("sets", "item")))["item"].alias("items"))
+    looked_up = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("items"))
+    known = written(known.withColumn("looked_up", looked_up.cast("int")).where("looked_up > 0"), "known")
+
+    keys = known.select("id", F.size("items").alias("size"), F.explode(F.slice("items", 1, F.col("looked_up"))).alias("item"))
+    # Items that the very same sets have would only compare them again.
+    members = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"members_{k}") for k in range(2)]
+    under = keys.groupBy("item").agg(F.count(F.lit(1)).alias("sets"), F.sum("size").alias("size"), *members).where("sets > 1")
+    under = under.groupBy("sets", "size", "members_0", "members_1").agg(F.min("item").alias("item"))
+    under = under.select("item", F.ceil(F.col("size") / task_items).cast("int").alias("parts"))
+
+    part = F.pmod(F.xxhash64("id", "item"), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: (k != F.col("part")) | (F.col("parts") == 1))
+    placed = keys.drop("size").join(under, "item").withColumn("part", part).join(known.select("id", "n", "items"), "id")
+    placed = placed.select("id", "n", "items", "item", "part", F.explode(others).alias("other"))
+    met = placed.groupBy("item", F.least("part", "other"), F.greatest("part", "other"))
+    near = met.applyInArrow(lambda table: connect(table.select(["id", "n", "items"]), percent), _LINKS)
+    return written(equal.union(near), "links")

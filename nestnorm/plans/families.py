@@ -20,7 +20,9 @@ def word_sequences(texts: DataFrame, id_col: str, text_col: str, length: int = 3
     found = texts.select(F.col(id_col).alias("id"), words.alias("words")).where(F.size("words") >= length)
     starts = F.slice("words", 1, F.size("words") - (length - 1))
     items = F.transform(starts, lambda w, k: F.xxhash64(w, *[F.get("words", k + i) for i in range(1, length)]))
-    return found.select("id", F.array_distinct(items).alias("items"))
+    # A later filter on the items stops at this generator; moved further down, it would
+    # search the text for words again at every place.
+    return found.select(F.inline(F.array(F.struct("id", F.array_distinct(items).alias("items")))))
 
 
 def near_duplicate_links(spark: SparkSession, tables: str) -> DataFrame:

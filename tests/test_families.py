@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 import regex
 
-from nestnorm.operators.similar_sets import similar_sets
+from nestnorm.operators.similar_sets import connect, similar_sets
 from nestnorm.plans.families import near_duplicate_links, word_sequences
 from nestnorm.sources.tables import read_table
 
@@ -76,3 +77,40 @@ def test_words_ignore_case_space_and_punctuation(spark):
     texts = [(1, "A b-C  d"), (2, "a B, c; D"), (3, "a b"), (4, None), (5, ""), (6, "a b c a b c a b c")]
     found = {r.id: r["items"] for r in word_sequences(spark.createDataFrame(texts, "t bigint, x string"), "t", "x").collect()}
     assert found[1] == found[2] and len(found[1]) == 2 and len(found[6]) == 3 and not {3, 4, 5} & set(found)
+
+
+def drifting_family(size: int, seed: int = 3) -> dict[int, set]:
+    """Sets that each repeat an earlier one with some items replaced, so many are nearly similar."""
+    rng, sets = random.Random(seed), {0: set(range(60))}
+    for k in range(1, size):
+        base = sorted(sets[rng.randrange(k)])
+        changed = rng.sample(base, rng.choice([1, 3, 6, 9]))
+        sets[k] = set(base) - set(changed) | {100 * k + x for x in range(len(changed))}
+    return sets
+
+
+def groups_of(links: list[tuple[int, int]]) -> dict[int, int]:
+    top = {k: k for pair in links for k in pair}
+    for _ in range(len(top)):
+        before = dict(top)
+        for a, b in links:
+            top[a] = top[b] = min(top[a], top[b])
+        if top == before:
+            break
+    return top
+
+
+def test_a_large_family_gives_fewer_links_than_it_has_sets():
+    sets = drifting_family(600)
+    rows = pa.table({"id": pa.array(sets, pa.int64()), "n": [len(s) for s in sets.values()], "items": pa.array(map(sorted, sets.values()), pa.list_(pa.int64()))})
+    found, (group, links) = connect(rows, 80).to_pylist(), families(sets)
+    assert len(found) < len(sets) < len(links)
+    assert all(r["similarity"] == pytest.approx(links[min(r["a"], r["b"]), max(r["a"], r["b"])]) for r in found)
+    assert groups_of([(r["a"], r["b"]) for r in found]) == group
+
+
+def test_no_link_is_lost_between_parts_of_a_family(spark, tmp_path):
+    sets = drifting_family(200)
+    rows = spark.createDataFrame([(k, sorted(v)) for k, v in sets.items()], "id bigint, items array<bigint>")
+    found = similar_sets(rows, str(tmp_path / "s"), task_items=3000).collect()
+    assert groups_of([(r.a, r.b) for r in found]) == families(sets)[0]
