@@ -31,7 +31,7 @@ _INDEX = "n_docs bigint, " + ", ".join(f"{name} binary" for name in _ARRAYS)
 
 #: Parquet settings for rows of several megabytes: a page for every value, few rows in a row
 #: group and no dictionaries, so that readers and writers hold little at a time.
-_LARGE_VALUES = {
+LARGE_VALUES = {
     "compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": str(16 << 20),
     "parquet.block.size.row.check.min": "1", "parquet.block.size.row.check.max": "1",
     "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1",
@@ -39,7 +39,7 @@ _LARGE_VALUES = {
 
 
 @contextmanager
-def _batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+def batches_of(spark: SparkSession, size: int) -> Iterator[None]:
     """Let Python workers get about ``size`` bytes at a time, which bounds their memory."""
     key = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(key)
@@ -134,8 +134,8 @@ def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
         if held:
             yield _slice(pa.Table.from_batches(held), n_docs, n_terms)
 
-    with _batches_of(docs.sparkSession, slice_bytes):
-        rows.mapInArrow(index, _INDEX).where("n_docs > 0").write.options(**_LARGE_VALUES).parquet(path)
+    with batches_of(docs.sparkSession, slice_bytes):
+        rows.mapInArrow(index, _INDEX).where("n_docs > 0").write.options(**LARGE_VALUES).parquet(path)
 
 
 class Slice:
@@ -245,7 +245,7 @@ def _search_block(spark: SparkSession, slices: DataFrame, queries: DataFrame, n_
 
     found = slices.mapInArrow(run, "query bigint, doc_id bigint, score bigint")
     names = spark.createDataFrame(held.select(["query_id", "block"]).append_column("query", pa.array(range(len(held)), pa.int64())))
-    with _batches_of(spark, 1 << 20):  # one slice at a time
+    with batches_of(spark, 1 << 20):  # one slice at a time
         found.join(F.broadcast(names), "query").write.parquet(out)
     asked.destroy()
     asked_by.destroy()

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from nestnorm.llm.hashing import buffers, word_hashes
 from nestnorm.llm.repeats import GROUP, deal
+from nestnorm.llm.stratified_search import LARGE_VALUES, batches_of
 from nestnorm.session import new_run_dir
 
 K1, B = 1.2, 0.75
@@ -66,7 +67,7 @@ def _build(table: pa.Table) -> pa.Table:
 def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", shard_bytes: int = 16 << 20) -> None:
     """Write an index of whole texts to a new folder, one row for each shard."""
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    deal(rows, "text", shard_bytes)[0].groupBy(GROUP).applyInArrow(_build, _INDEX).write.parquet(path)
+    deal(rows, "text", shard_bytes)[0].groupBy(GROUP).applyInArrow(_build, _INDEX).write.options(**LARGE_VALUES).parquet(path)
 
 
 class Shard:
@@ -194,7 +195,8 @@ def search(spark: SparkSession, index: str, queries: DataFrame, k: int = 10, blo
         part = queries.where(F.pmod(F.xxhash64("query_id", "text"), F.lit(blocks)) == block).toArrow()
         search_shards, least, first = _prepare(spark, shards, part, n_docs or 0, average, k), np.zeros(part.num_rows), len(written)
         for tier, held in enumerate(tiers):
-            search_shards(held, least).withColumn("block", F.lit(block)).write.parquet(f"{out}/{block}-{tier}")
+            with batches_of(spark, 1 << 20):  # one shard at a time
+                search_shards(held, least).withColumn("block", F.lit(block)).write.parquet(f"{out}/{block}-{tier}")
             written.append(f"{out}/{block}-{tier}")
             if tier + 1 < len(tiers):
                 scores = F.sort_array(F.collect_list("score"), asc=False)

@@ -9,10 +9,11 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from nestnorm.llm import stratified_search
+from nestnorm.llm import stratified_search, topk_search
 from nestnorm.llm.hilbert_shards import curve_steps, read_shards, write_shards
 from nestnorm.llm.merkle_manifest import BLOCK, fold, proof_hash, prove, row_hash
 from nestnorm.llm.queries import sharded_documents
@@ -92,6 +93,14 @@ def test_search_of_an_empty_corpus(spark, corpus, tmp_path):
     assert stratified_search.search(spark, str(tmp_path / "index"), asked).collect() == []
 
 
+def test_index_files_hold_large_values_without_dictionaries(spark, corpus, tmp_path):
+    """A dictionary would make readers and writers hold the values of many shards at once."""
+    topk_search.build_index(corpus, str(tmp_path / "index"), shard_bytes=20_000)
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "index").glob("*.parquet")]
+    columns = [m.row_group(g).column(c) for m in files for g in range(m.num_row_groups) for c in range(m.num_columns)]
+    assert columns and not any(c.has_dictionary_page for c in columns)
+
+
 @pytest.mark.parametrize("dims,bits", [(1, 4), (2, 4), (3, 3), (4, 2)])
 def test_curve_visits_every_point_in_steps_of_one(dims, bits):
     steps, points = curve_steps(dims), {}
