@@ -6,7 +6,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,7 @@ class WordEncoder:
     The supported tokenizers never join characters across the start of a run of white
     space, nor a letter and a full stop or comma after it. So a text's ids are those of the
     words between such places. Words recur: their ids lie in one array, found by a 64-bit
-    hash of the word. Beyond ``max_words`` only the words of the texts at hand are kept.
+    hash of the word in a sorted array, which takes far less memory than a dict. Beyond ``max_words`` only the words of the texts at hand are kept.
     """
 
     def __init__(self, path: str, end_id: int, max_words: int = 1_000_000):
@@ -47,14 +46,23 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._slots: dict[int, int] = {}
+        # The last hash is a guard without a slot, so every search ends inside the array.
+        self._hashes, self._slots = np.array([2**64 - 1], dtype=np.uint64), np.array([-1])
         self._ids, self._starts = np.array([self._end], dtype=np.int32), np.array([0, 1])  # slot 0 is the end id
 
     def _keep(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
-        self._slots.update(zip(hashes.tolist(), range(len(self._starts) - 1, len(self._starts) - 1 + len(hashes))))
+        """Add words by their hashes, which must be new and ascending."""
+        at = np.searchsorted(self._hashes, hashes)
+        self._slots = np.insert(self._slots, at, np.arange(len(hashes)) + len(self._starts) - 1)
+        self._hashes = np.insert(self._hashes, at, hashes)
         self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths, dtype=np.int64)])
         self._ids = np.concatenate([self._ids, ids])
 
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Slots of words, -1 for those not kept."""
+        at = np.searchsorted(self._hashes, hashes)
+        return np.where(self._hashes[at] == hashes, self._slots[at], -1)
+
     def _gather(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         a, b = self._starts[slots], self._starts[slots + 1]
         return self._ids[spans(a, b)], b - a
@@ -95,7 +103,7 @@ class WordEncoder:
         starts, ends = self._words(data, offsets)
         hashes = mix(rolling(byte_values(data), starts, ends))
         words, first, word = np.unique(hashes, return_index=True, return_inverse=True)
-        slots = np.fromiter(map(self._slots.get, words.tolist(), repeat(-1)), np.int64, len(words))
+        slots = self._find(words)
         new = slots < 0
         if len(self._slots) + np.count_nonzero(new) > self._max:
             known = self._gather(slots[~new])
@@ -106,7 +114,7 @@ class WordEncoder:
             texts = [text[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
             for k in range(0, len(texts), 20_000):
                 self._keep(words[new][k : k + 20_000], *self._encode_words(texts[k : k + 20_000]))
-            slots = np.fromiter(map(self._slots.__getitem__, words.tolist()), np.int64, len(words))
+            slots = self._find(words)
         bounds = np.searchsorted(starts, offsets)
         ids, lengths = self._gather(np.insert(slots[word], bounds[1:], 0))
         before = np.concatenate([[0], np.cumsum(lengths)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -39,6 +40,17 @@ def test_word_encoder_gives_the_tokenizers_ids(texts, tokenizers):
             assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == want[a : a + 10]
 
 
+def test_known_words_take_little_memory(tokenizers):
+    # Made-up words. The first encoder grows arrays that all share.
+    text = buffers(pa.chunked_array([pa.array([" ".join(f"w{k:x}" for k in range(100_000))])]))
+    for encoder in [WordEncoder(os.path.join(tokenizers, "byte_bpe_50k.json"), 2) for _ in range(2)]:
+        tracemalloc.start()
+        encoder.encode(*text)
+        held = tracemalloc.get_traced_memory()[0]
+        tracemalloc.stop()
+    assert held < 64 * 100_000
+
+
 def test_token_files_hold_documents_in_order(spark, corpus, texts, tokenizers, tmp_path):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     write_token_files(corpus, str(tmp_path / "ids"), path)
