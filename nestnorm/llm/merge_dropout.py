@@ -31,7 +31,7 @@ _SPLIT = re.compile(f" *[^ \n{_SPACE}]+| +|\n|{_SPACE}").findall
 # Longest word whose agenda is an array row. Its n - 1 first pairs and at most two new ones
 # for each merge take fewer than 64 steps, so a 64-bit integer can tell which are skipped.
 _LOCKSTEP = 22
-_NEVER = np.iinfo(np.int64).max
+_NEVER = np.iinfo(np.int32).max
 _STRIDE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,15 +69,13 @@ class Pieces:
             self.text[i] = piece.replace(_SPACE, " ").encode()
         self._max = max_known
         self._forget()
-        self._letter = np.full(0x110000, -1, dtype=np.int64)
+        self._letter = np.full(0x110000, -1, dtype=np.int32)
         for piece in (p for p in self.ids if len(p) == 1):
             self._letter[ord(piece)] = self.ids[piece]
-        self._order = np.zeros(sp.vocab_size(), dtype=np.int64)
+        self._order = np.zeros(sp.vocab_size(), dtype=np.int32)
         self._order[list(self.ids.values())] = np.unique(list(self.rank.values()), return_inverse=True)[1]
         joined = {(left << 32) + right: i for p, i in self.ids.items() for k in range(1, len(p)) if (left := self.ids.get(p[:k])) is not None and (right := self.ids.get(p[k:])) is not None}
-        self._pairs = np.array(sorted(joined), dtype=np.int64)
-        self._joined = np.array([*map(joined.get, self._pairs.tolist()), -1])
-        self._pairs = np.append(self._pairs, _NEVER)
+        self._pairs, self._joined = self._table(np.array([*joined]), np.array([*joined.values()]))
 
     def _forget(self) -> None:
         self._whole, self._after = {"": 0}, {}
@@ -114,22 +112,45 @@ class Pieces:
             a = end[a]
         return out, step + 1
 
+    def _table(self, pairs: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hash table from pairs of pieces to the piece they make, mostly empty (-1). A pair
+        whose place is taken lies in the next free one."""
+        bits = len(pairs).bit_length() + 2
+        self._shift = np.uint64(64 - bits)
+        keys, values = np.full(1 << bits, -1), np.full(1 << bits, -1, np.int32)
+        at = self._place(pairs)
+        while len(pairs):
+            free = np.flatnonzero(keys[at] < 0)
+            free = free[np.unique(at[free], return_index=True)[1]]
+            keys[at[free]], values[at[free]] = pairs[free], joined[free]
+            pairs, joined, at = np.delete(pairs, free), np.delete(joined, free), (np.delete(at, free) + 1) % len(keys)
+        return keys, values
+
+    def _place(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.view(np.uint64) * _STRIDE >> self._shift).view(np.int64)
+
     def _join(self, left: np.ndarray, right: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The piece that each two pieces make, and its place on the agenda."""
-        pair = (left << 32) + right
-        at = np.searchsorted(self._pairs, pair)
-        piece = np.where(self._pairs[at] == pair, self._joined[at], -1)
+        pair = (left.astype(np.int64) << 32) + right
+        at = self._place(pair)
+        found = self._pairs[at]
+        away = np.flatnonzero((found != pair) & (found >= 0))
+        while len(away):
+            at[away] = (at[away] + 1) % len(self._pairs)
+            found = self._pairs[at[away]]
+            away = away[(found != pair[away]) & (found >= 0)]
+        piece = self._joined[at]
         return piece, np.where(piece >= 0, self._order[piece] * _LOCKSTEP + start, _NEVER)
 
     def _segment_rows(self, words: list[str], size: int, skipped: np.ndarray) -> tuple[list[bytes], np.ndarray]:
         """``segment`` for words of at most ``size`` characters, one agenda step of all at a time."""
         length = np.array([len(w) for w in words])
-        letters = np.frombuffer("".join(w.replace(" ", _SPACE).ljust(size, "\0") for w in words).encode("utf-32-le", "surrogatepass"), np.uint32)
-        piece, place = self._letter[letters], np.tile(np.arange(size), len(words))
+        letters = np.array(words, f"<U{size}").view(np.uint32)
+        piece, place = self._letter[np.where(letters == ord(" "), ord(_SPACE), letters)], np.tile(np.arange(size, dtype=np.int32), len(words))
         held = place < np.repeat(length, size)
         usual = ((piece >= 0) | ~held).reshape(-1, size).all(axis=1)
         after, before = place + 1, place - 1
-        joined, agenda = np.full(len(piece), -1), np.full(len(piece), _NEVER)
+        joined, agenda = np.full(len(piece), -1, np.int32), np.full(len(piece), _NEVER, np.int32)
         two = np.flatnonzero(held[:-1] & held[1:] & (place[1:] > 0))
         joined[two], agenda[two] = self._join(piece[two], piece[two + 1], place[two])
         steps, live = np.zeros(len(words), np.int64), np.flatnonzero(usual)
@@ -166,18 +187,20 @@ class Pieces:
 
     def segment_all(self, words: list[str], skipped: np.ndarray) -> tuple[list[bytes], np.ndarray]:
         """Ids and steps of many words, as ``segment`` finds them; bits of ``skipped`` stand for steps."""
-        order = sorted(range(len(words)), key=lambda k: len(words[k]))
+        length = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(length, kind="stable")
         found, steps, at = [b""] * len(words), np.zeros(len(words), np.int64), 0
-        while at < len(order) and len(words[order[at]]) <= _LOCKSTEP:
-            longest = min(_LOCKSTEP, len(words[order[at]]) + 4)
-            part = [k for k in order[at : at + 4096] if len(words[k]) <= longest]
-            ids, steps[part] = self._segment_rows([words[k] for k in part], len(words[part[-1]]), skipped[part])
-            for k, x in zip(part, ids):
+        while at < len(order) and length[order[at]] <= _LOCKSTEP:
+            longest = min(_LOCKSTEP, length[order[at]] + 4)
+            part = order[at : at + 4096]
+            part = part[length[part] <= longest]
+            ids, steps[part] = self._segment_rows([words[k] for k in part.tolist()], int(length[part[-1]]), skipped[part])
+            for k, x in zip(part.tolist(), ids):
                 found[k] = x
             at += len(part)
-        for k in order[at:]:
+        for k in order[at:].tolist():
             found[k], steps[k] = self._segment_one(words[k], int(skipped[k]))
-        for k in (k for k, w in enumerate(words) if w == _SPACE):
+        for k in (k for k in np.flatnonzero(length == 1).tolist() if words[k] == _SPACE):
             found[k], steps[k] = self._segment_one(_SPACE, 0)
         return found, steps
 
@@ -208,7 +231,8 @@ class Pieces:
         split = [_SPLIT(" " + t) if t else [] for t in texts]
         words, ends = list(chain.from_iterable(split)), np.cumsum([0, *map(len, split)])
         # Long words hardly ever repeat a segmentation, so theirs are not kept.
-        long = {k: w for k, w in enumerate(words) if len(w) > _LOCKSTEP} if dropout else {}
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        long = {k: words[k] for k in np.flatnonzero(lengths > _LOCKSTEP).tolist()} if dropout else {}
         for k in long:
             words[k] = ""
         new = list(set(words).difference(self._whole))
@@ -261,7 +285,8 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text = [pieces(model).decode(x.as_py() if x.is_valid else []) for x in batch["ids"]]
+            # Through numpy, since Arrow makes an object of its own for each id of a list.
+            text = [pieces(model).decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in batch["ids"]]
             yield pa.record_batch([batch["doc_id"], batch["ids"], pa.array(text, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")
