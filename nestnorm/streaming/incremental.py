@@ -1,7 +1,7 @@
 """Incremental load: fold every new batch of received documents into the stored tables.
 
-Documents are read as a file stream. The runs of a micro-batch are merged one after the
-other, each written and checked. Merges compare where rows come from, not when they came,
+Documents are read as a file stream. The runs of a micro-batch are written and checked one
+after the other, and the stored rows that they replace are removed once at its end. Merges compare where rows come from, not when they came,
 so the tables do not depend on how files are cut into micro-batches, nor on late runs.
 
 The manifest that publishes the tables also records the micro-batch. Spark replays one that
@@ -42,7 +42,8 @@ class IncrementalStore:
             # One row for each run of a quarter: a short list.
             runs = sorted(map(tuple, batch.select("run_date", "window_end").distinct().collect()))
             for run, window in runs:
-                self.store.merge(rows_with_origin(batch.where((F.col("run_date") == run) & (F.col("window_end") == window))))
+                self.store.append(rows_with_origin(batch.where((F.col("run_date") == run) & (F.col("window_end") == window))))
+            self.store.merge_appended()
         finally:
             batch.unpersist()
         self.store.publish(batch_id=batch_id)

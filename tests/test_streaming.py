@@ -10,7 +10,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from nestnorm.operators.checks import CheckFailed
+from nestnorm.plans import origin_store
 from nestnorm.plans.loading import STORE_SOURCES, TABLES
+from nestnorm.plans.origin_store import OriginStore, newest_rows, rows_with_origin
 from nestnorm.session import new_run_dir
 from nestnorm.sources.tables import read_table, table_path
 from nestnorm.streaming.incremental import load_incremental
@@ -84,6 +87,33 @@ def test_replayed_micro_batch_is_not_applied_twice(spark, tables, staged):
     assert _stats(store) == before
 
 
+def test_runs_of_a_trigger_rewrite_the_stored_tables_once(spark, tables, staged):
+    root, files = staged
+    schema = read_table(spark, tables, "patent_docs").schema
+    seed = {n: table_path(tables, STORE_SOURCES[n]) for n in TABLES}
+    _move_into(files[:3], f"{root}/three")
+    load_incremental(spark, f"{root}/three", schema, f"{root}/t/store", f"{root}/t/cp", seed)
+    for name in TABLES:
+        written = [os.listdir(f"{root}/t/store/{name}/{x}") for x in os.listdir(f"{root}/t/store/{name}")]
+        rewritten = [x for x in written if any(y.startswith("bucket=") for y in x)]
+        assert len(rewritten) == 2 and len(written) >= 5  # the start and the merge; a folder for each run
+
+
+def test_appended_rows_count_at_once_and_are_checked(spark, tables, tmp_path, monkeypatch):
+    documents, store = read_table(spark, tables, "patent_docs"), OriginStore(spark, str(tmp_path))
+    first, last = documents.agg({"run_date": "min"}).first()[0], documents.agg({"run_date": "max"}).first()[0]
+    store.merge(rows_with_origin(documents.where(documents.run_date == last)))
+    store.append(rows_with_origin(documents.where(documents.run_date != last)))
+    before = {name: sorted(spark_rows(store.read(name)), key=repr) for name in TABLES}
+    store.merge_appended()
+    whole = {name: newest_rows(name, rows) for name, rows in rows_with_origin(documents).items()}
+    for name in TABLES:
+        assert before[name] == sorted(spark_rows(store.read(name)), key=repr) == sorted(spark_rows(whole[name]), key=repr)
+    monkeypatch.setattr(origin_store, "newest_rows", lambda name, rows: rows)  # leaves older duplicates in
+    with pytest.raises(CheckFailed):
+        store.append(rows_with_origin(documents.where(documents.run_date == first)))
+
+
 def test_page_landing_resumes_to_the_same_output(spark, tables, staged):
     root, files = staged
     schema = read_table(spark, tables, "patent_docs").schema
