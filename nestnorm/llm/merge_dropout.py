@@ -49,7 +49,7 @@ class Pieces:
     that comes of a known one by skipping a further step.
     """
 
-    def __init__(self, model: str, max_known: int = 600_000):
+    def __init__(self, model: str, max_known: int = 300_000):
         from sentencepiece import SentencePieceProcessor
 
         sp = SentencePieceProcessor(model_file=model)
@@ -269,7 +269,7 @@ def encode_with_dropout(docs: DataFrame, model: str, seed: int = 1, dropout: flo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in runs(batch["text"].to_pylist()):
+            for texts in runs(x.as_py() for x in batch["text"]):
                 found = pieces(model).encode(texts, seed, dropout)
                 offsets = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), np.int32))
@@ -284,9 +284,9 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """Add ``text``, what ``ids`` spell."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (batch.slice(k, 500) for batch in batches for k in range(0, batch.num_rows, 500)):
             # Through numpy, since Arrow makes an object of its own for each id of a list.
-            text = [pieces(model).decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in batch["ids"]]
-            yield pa.record_batch([batch["doc_id"], batch["ids"], pa.array(text, pa.string())], names=["doc_id", "ids", "text"])
+            text = [pieces(model).decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in part["ids"]]
+            yield pa.record_batch([part["doc_id"], part["ids"], pa.array(text, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -134,7 +134,7 @@ def encode_texts(texts: pa.ChunkedArray, tokenizer: str, end_id: int) -> Iterato
         yield _encoder(tokenizer, end_id).encode(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
 
 
-def runs(texts: list[str | None], size: int = 1 << 20) -> Iterator[list[str]]:
+def runs(texts: Iterable[str | None], size: int = 1 << 20) -> Iterator[list[str]]:
     """Runs of consecutive texts of about ``size`` characters; nulls become empty."""
     part, held = [], 0
     for text in texts:
